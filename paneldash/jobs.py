@@ -245,3 +245,87 @@ def driver_top_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def driver_segment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_panel.order_segment_totals(driver_panel(spark, tables_dir))
+
+
+# Analytics ----------------------------------------------------------------
+
+def gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.gap_report(period_growth(spark, tables_dir))
+
+
+def coverage_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.coverage_by_period(panel(spark, tables_dir), _codes(spark, tables_dir))
+
+
+def aggregate_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.aggregate_coverage(panel(spark, tables_dir), _codes(spark, tables_dir))
+
+
+def world_leaf_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.world_leaf_reconciliation(world_series(spark, tables_dir),
+                                               panel(spark, tables_dir), _codes(spark, tables_dir))
+
+
+def top_growers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.top_growers(panel(spark, tables_dir), _codes(spark, tables_dir))
+
+
+def top_entities_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.top_entities_by_segment(_detail_rows(spark, tables_dir))
+
+
+def segment_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.segment_growth(segment_totals(spark, tables_dir))
+
+
+def segment_yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.segment_yoy_growth(segment_totals(spark, tables_dir))
+
+
+def world_yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.world_yoy_growth(world_series(spark, tables_dir))
+
+
+def segment_share_of_world(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.segment_share_of_world(segment_totals(spark, tables_dir),
+                                            world_series(spark, tables_dir))
+
+
+def rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.rank_history(detail_table(spark, tables_dir))
+
+
+def entity_growth_all_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.entity_growth_all_pairs(panel(spark, tables_dir), _codes(spark, tables_dir))
+
+
+def regional_growth_all_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.regional_growth_all_pairs(panel(spark, tables_dir), _codes(spark, tables_dir))
+
+
+def trend_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.trend_summary(period_growth(spark, tables_dir))
+
+
+def trend_growth_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.trend_growth_fit(panel(spark, tables_dir), _codes(spark, tables_dir))
+
+
+def segment_membership_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.segment_membership_changes(panel(spark, tables_dir), _codes(spark, tables_dir))
+
+
+def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_value_quantiles(_detail_rows(spark, tables_dir))
+
+
+def approx_distinct_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_distinct_entities(panel(spark, tables_dir), _codes(spark, tables_dir))
+
+
+def entity_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.entity_identity_clusters(panel(spark, tables_dir))
+
+
+def entity_name_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.entity_name_reconciliation(panel(spark, tables_dir), _codes(spark, tables_dir))

@@ -61,14 +61,20 @@ def read_table(spark: SparkSession, path: str, columns: tuple[str, ...] = ()) ->
 # rewrite of version n from version n-1 is deterministic, so replaying a
 # failed step gives the same snapshot.
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Highest committed version of a snapshot table, or None."""
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Versions of a snapshot table whose write completed."""
     versions = []
     for name in list_children(spark, path):
         if name.startswith("v=") and name[2:].isdigit():
             if path_exists(spark, f"{path}/{name}/_SUCCESS"):
                 versions.append(int(name[2:]))
-    return max(versions) if versions else None
+    return sorted(versions)
+
+
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """Highest committed version of a snapshot table, or None."""
+    versions = committed_versions(spark, path)
+    return versions[-1] if versions else None
 
 
 def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
