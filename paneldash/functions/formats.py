@@ -14,11 +14,11 @@ TRILLION = 1e12
 BILLION = 1e9
 
 
-def format_currency(c: Column, scale: float = 1.0, suffix: str = "", digits: int = 2,
+def format_currency(c: Column, divisor: float = 1.0, suffix: str = "", digits: int = 2,
                     big_mark: str = ",") -> Column:
-    """'$' + value * scale rounded half to even to ``digits`` places, grouped by
-    ``big_mark``, then ``suffix``. NULL stays NULL."""
-    scaled = c * F.lit(scale) if scale != 1.0 else c
+    """'$' + value / divisor rounded half to even to ``digits`` places, grouped
+    by ``big_mark``, then ``suffix``. NULL stays NULL."""
+    scaled = c / F.lit(divisor) if divisor != 1.0 else c
     text = F.format_number(F.bround(scaled, digits), digits)
     if big_mark != ",":
         text = F.replace(text, F.lit(","), F.lit(big_mark))
@@ -27,12 +27,12 @@ def format_currency(c: Column, scale: float = 1.0, suffix: str = "", digits: int
 
 def dollars_trillions(c: Column) -> Column:
     """Headline style: '$87.75 T'."""
-    return format_currency(c, 1.0 / TRILLION, " T", 2)
+    return format_currency(c, TRILLION, " T", 2)
 
 
 def dollars_billions(c: Column) -> Column:
     """Map style: '$1,250.00 B'."""
-    return format_currency(c, 1.0 / BILLION, " B", 2)
+    return format_currency(c, BILLION, " B", 2)
 
 
 def dollars_units(c: Column) -> Column:

@@ -73,6 +73,38 @@ def merge_deliveries(spark: SparkSession, tables_dir: str,
     return storage.read_table(spark, f"{wh}/panel", ingest.PANEL_COLS)
 
 
+STARTUP_TABLES = ("world_series", "segment_totals", "segment_choices", "country_choices",
+                  "regional_growth")
+
+
+def dashboard_startup(spark: SparkSession, tables_dir: str,
+                      warehouse: str | None = None) -> DataFrame:
+    """Whole start-up job: load the landed lines (quarantining rejects), merge
+    the registered deliveries into the panel table, then write every table the
+    dashboard reads. Returns one row per written table with its row count."""
+    wh = warehouse or storage.warehouse_for(spark, tables_dir)
+    clean = load_gdp_feed(spark, tables_dir, wh)
+    merged = ingest.merge_panel(ingest.registered_rows(clean, _t(spark, tables_dir, "feed_files")))
+    storage.write_table(merged, f"{wh}/panel", ("period",))
+    current = storage.read_table(spark, f"{wh}/panel", ingest.PANEL_COLS)
+    codes = _codes(spark, tables_dir)
+    builders = {
+        "world_series": dashboard.world_series,
+        "segment_totals": dashboard.segment_totals,
+        "segment_choices": dashboard.segment_choices,
+        "country_choices": dashboard.country_choices,
+        "regional_growth": dashboard.regional_growth,
+    }
+    counts = None
+    for name in STARTUP_TABLES:
+        path = f"{wh}/dashboard/{name}"
+        storage.write_table(builders[name](current, codes), path)
+        count = storage.read_table(spark, path).groupBy().agg(F.count(F.lit(1)).alias("rows"))
+        count = count.select(F.lit(name).alias("table_name"), "rows")
+        counts = count if counts is None else counts.unionByName(count)
+    return counts
+
+
 def panel_as_of(spark: SparkSession, tables_dir: str,
                 cutoff: str = presets.AS_OF_CUTOFF) -> DataFrame:
     return panel(spark, tables_dir, cutoff)
