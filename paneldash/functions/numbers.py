@@ -32,7 +32,8 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def parse_decimal(c: Column) -> Column:
     """Finite double from decimal text, else NULL."""
-    return bind(F.regexp_extract(c, DECIMAL_PATTERN, 0).try_cast("double"),
+    text = F.regexp_extract(c, DECIMAL_PATTERN, 0)
+    return bind(F.when(text != "", text.try_cast("double")),
                 lambda d: F.when(F.abs(d) < F.lit(float("inf")), d))
 
 

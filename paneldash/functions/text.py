@@ -28,14 +28,25 @@ def regex_literal(text: str) -> str:
     return "".join("\\" + ch if ch in _REGEX_SPECIALS else ch for ch in text)
 
 
+def _edge_is_space(c: Column) -> Column:
+    spaces = list(WHITESPACE_CHARS)
+    return F.substring(c, 1, 1).isin(spaces) | F.substring(c, -1, 1).isin(spaces)
+
+
 def unicode_trim(c: Column) -> Column:
-    """Remove leading and trailing white space, Unicode spaces included."""
-    return F.btrim(c, F.lit(WHITESPACE_CHARS))
+    """Remove leading and trailing white space, Unicode spaces included.
+
+    Most values have none, so the character-set trim only runs when the
+    first or last character is white space.
+    """
+    return F.when(_edge_is_space(c), F.btrim(c, F.lit(WHITESPACE_CHARS))).otherwise(c)
 
 
 def is_blank(c: Column) -> Column:
     """True for empty text or text made only of white space."""
-    return c.rlike(f"^{WHITESPACE_CLASS}*$")
+    spaces = list(WHITESPACE_CHARS)
+    return (c == "") | (F.substring(c, 1, 1).isin(spaces)
+                        & (F.btrim(c, F.lit(WHITESPACE_CHARS)) == ""))
 
 
 def missing_to_null(c: Column, markers: Sequence[str] = ("NA",)) -> Column:

@@ -16,13 +16,14 @@ from paneldash import presets
 from paneldash.plans import analytics, dashboard, ingest, order_panel, requests
 from paneldash.sources import storage
 from paneldash.sources.export import export_csv, read_exported
-from paneldash.sources.tables import feed_text, load_table
+from paneldash.sources.tables import feed_text, load_table, spread_input
 
 
 # Inputs -------------------------------------------------------------------
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return load_table(spark, tables_dir, name)
+    df = load_table(spark, tables_dir, name)
+    return spread_input(df) if name == "gdp_feed" else df
 
 
 def panel(spark: SparkSession, tables_dir: str, cutoff: str | None = None) -> DataFrame:

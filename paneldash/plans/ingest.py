@@ -31,10 +31,15 @@ REASONS = ("bad_year", "bad_value", "not_positive", "out_of_range")
 
 def parse_lines(text: DataFrame, start: int = presets.START_PERIOD,
                 end: int = presets.END_PERIOD) -> DataFrame:
-    """Add ``period``, ``value`` and the first rejection ``reason`` (NULL when kept)."""
-    period = parse_period(F.col("year_text"))
-    value = parse_measure(F.col("value_text"))
-    parsed = text.withColumn("period", period).withColumn("value", value)
+    """Add ``period``, ``value`` and the first rejection ``reason`` (NULL when kept).
+
+    The two parsed columns come out of a one-row generator, so filters on
+    them stay above it and each line's text is parsed exactly once, however
+    many predicates use the result.
+    """
+    parsed_pair = F.struct(parse_period(F.col("year_text")).alias("period"),
+                           parse_measure(F.col("value_text")).alias("value"))
+    parsed = text.select("*", F.inline(F.array(parsed_pair)))
     reason = (F.when(F.col("period").isNull(), F.lit("bad_year"))
               .when(F.col("value").isNull(), F.lit("bad_value"))
               .when(F.col("value") <= 0, F.lit("not_positive"))
