@@ -31,3 +31,13 @@ def test_matches_reference_at_volume(spark, tables_root, name):
     folder = os.path.join(tables_root, "sf0.01")
     expected = duckdb_result(oracle.QUERIES[name], folder)
     assert mismatches(getattr(jobs, name)(spark, folder), expected) == []
+
+
+def test_deep_pages_match_reference(spark, tables_root):
+    from paneldash.plans.requests import request_detail_page
+    from paneldash.sources.tables import load_table
+    folder = os.path.join(tables_root, "sf0.01")
+    got = request_detail_page(load_table(spark, folder, "dashboard_requests"),
+                              jobs._detail_rows(spark, folder), shallow_pages=0)
+    expected = duckdb_result(oracle.QUERIES["request_detail_page"], folder)
+    assert mismatches(got, expected) == []
