@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paneldash import presets
-from paneldash.plans import analytics, dashboard, ingest, order_panel, requests
+from paneldash.plans import analytics, dashboard, deliveries, ingest, order_panel, requests
 from paneldash.sources import storage
 from paneldash.sources.export import export_csv, read_exported
 from paneldash.sources.tables import feed_text, load_table, spread_input
@@ -67,11 +67,13 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str,
 
 def merge_deliveries(spark: SparkSession, tables_dir: str,
                      warehouse: str | None = None) -> DataFrame:
-    """Merge the registered deliveries into the panel table (partitioned by
-    period) and return it. Rerunning gives the same table."""
-    wh = warehouse or storage.warehouse_for(spark, tables_dir)
-    storage.write_table(panel(spark, tables_dir), f"{wh}/panel", ("period",))
-    return storage.read_table(spark, f"{wh}/panel", ingest.PANEL_COLS)
+    """Merge registered files not merged yet into the stored panel (snapshot
+    versions partitioned by period) and return the current panel. Only new
+    files are read; rerunning with no new files changes nothing."""
+    root = (warehouse or storage.warehouse_for(spark, tables_dir)) + "/deliveries"
+    deliveries.merge_new_deliveries(spark, _t(spark, tables_dir, "gdp_feed"),
+                                    _t(spark, tables_dir, "feed_files"), root)
+    return deliveries.stored_panel(spark, root)
 
 
 STARTUP_TABLES = ("world_series", "segment_totals", "segment_choices", "country_choices",
@@ -80,14 +82,11 @@ STARTUP_TABLES = ("world_series", "segment_totals", "segment_choices", "country_
 
 def dashboard_startup(spark: SparkSession, tables_dir: str,
                       warehouse: str | None = None) -> DataFrame:
-    """Whole start-up job: load the landed lines (quarantining rejects), merge
-    the registered deliveries into the panel table, then write every table the
-    dashboard reads. Returns one row per written table with its row count."""
+    """Whole start-up job: merge new deliveries into the stored panel
+    (quarantining their rejected lines), then write every table the dashboard
+    reads. Returns one row per written table with its row count."""
     wh = warehouse or storage.warehouse_for(spark, tables_dir)
-    clean = load_gdp_feed(spark, tables_dir, wh)
-    merged = ingest.merge_panel(ingest.registered_rows(clean, _t(spark, tables_dir, "feed_files")))
-    storage.write_table(merged, f"{wh}/panel", ("period",))
-    current = storage.read_table(spark, f"{wh}/panel", ingest.PANEL_COLS)
+    current = merge_deliveries(spark, tables_dir, wh)
     codes = _codes(spark, tables_dir)
     builders = {
         "world_series": dashboard.world_series,

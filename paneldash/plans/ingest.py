@@ -91,6 +91,35 @@ def merge_panel(rows: DataFrame, current: DataFrame | None = None) -> DataFrame:
     return merged.select(*PANEL_COLS)
 
 
+def _key_match(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join on the entity key with NULL codes matching each other."""
+    r = right.select(*[F.col(k).alias(f"_k_{k}") for k in ENTITY_KEY]).distinct()
+    cond = None
+    for k in ENTITY_KEY:
+        c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).select(*left.columns)
+
+
+def upsert_panel(current: DataFrame | None, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Merge registered clean ``rows`` into ``current``.
+
+    Returns (new panel, old rows of touched keys, new rows of touched keys).
+    Only the touched keys are re-aggregated; the rest of the panel is carried
+    over by an anti join.
+    """
+    batch = rows.select(*PANEL_COLS)
+    if current is None:
+        merged = merge_panel(batch)
+        empty = merged.limit(0)
+        return merged, empty, merged
+    old = _key_match(current, batch, "left_semi")
+    new = latest_per_key(old.unionByName(batch), ENTITY_KEY, WIN_ORDER,
+                         PANEL_PAYLOAD).select(*PANEL_COLS)
+    kept = _key_match(current, batch, "left_anti")
+    return kept.unionByName(new), old, new
+
+
 def build_panel(gdp_feed: DataFrame, feed_files: DataFrame,
                 cutoff: str | None = None) -> DataFrame:
     """The panel from raw lines and the manifest, in one aggregation shuffle.

@@ -193,3 +193,20 @@ def test_export_round_trip(spark, tmp_path):
     header = [p for p in os.listdir(out) if p.endswith(".csv")][0]
     assert open(os.path.join(out, header), encoding="utf-8").readline().strip() == \
         "Pays,Région,Groupe de revenu,Année,PIB (USD)"
+
+
+def test_incremental_merge_equals_full_merge(spark, tables_root, tmp_path):
+    from paneldash.plans import deliveries
+    from paneldash.sources import storage
+    d = _folder(tables_root, "odd")
+    feed = load_table(spark, d, "gdp_feed")
+    files = load_table(spark, d, "feed_files")
+    root = str(tmp_path / "deliveries")
+    early = feed.where(F.col("file_name") < "landing/2023/07")
+    assert deliveries.merge_new_deliveries(spark, early, files, root) == 0
+    assert deliveries.merge_new_deliveries(spark, feed, files, root) == 1
+    assert deliveries.merge_new_deliveries(spark, feed, files, root) == 1
+    got = deliveries.stored_panel(spark, root)
+    want = ingest.build_panel(feed, files)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert storage.committed_versions(spark, root + "/merged_files") == [0, 1]
