@@ -19,3 +19,18 @@ def growth_pct(start: Column, end: Column) -> Column:
 def trend_class(c: Column) -> Column:
     """'Positive' for >= 0 (zero included), 'Negative' below, NULL stays NULL."""
     return F.when(c >= 0, F.lit("Positive")).when(c < 0, F.lit("Negative"))
+
+
+def log_scale(c: Column) -> Column:
+    """Base-10 logarithm, the colour scale of the map."""
+    return F.log10(c)
+
+
+def flag_selected(c: Column, selected: Column) -> Column:
+    """True on the selected period, False elsewhere (also when none is selected)."""
+    return F.coalesce(c == selected, F.lit(False))
+
+
+def round_measure(c: Column, digits: int) -> Column:
+    """Round half to even to ``digits`` decimals."""
+    return F.bround(c, digits)

@@ -94,4 +94,4 @@ def search_haystack(*cols: Column) -> Column:
 
 def matches_all_words(words: Column, haystack: Column) -> Column:
     """True when every word of the array occurs as a substring of the haystack."""
-    return F.forall(words, lambda w: F.locate(w, haystack) > 0)
+    return F.forall(words, lambda w: F.contains(haystack, w))

@@ -40,3 +40,35 @@ def groupset_sum(df: DataFrame, keys: Sequence[str], value: str = "value",
     """Exact sum and row count of ``value`` per key."""
     return df.groupBy(*keys).agg(exact_sum(F.col(value)).alias(value),
                                  F.count(F.lit(1)).alias(count_name))
+
+
+def endpoint_totals(df: DataFrame, key: Column | str, start: int, end: int,
+                    period: str = "period", value: str = "value") -> DataFrame:
+    """Per key, exact sums of ``value`` in the ``start`` and ``end`` periods
+    side by side; a period without rows sums to 0."""
+    key_col = F.col(key) if isinstance(key, str) else key
+    rows = df.where(F.col(period).isin(start, end))
+    return rows.groupBy(key_col).agg(
+        F.coalesce(exact_sum(F.when(F.col(period) == start, F.col(value))),
+                   F.lit(0.0)).alias("start_value"),
+        F.coalesce(exact_sum(F.when(F.col(period) == end, F.col(value))),
+                   F.lit(0.0)).alias("end_value"))
+
+
+def value_at(at: int, period: str = "period", value: str = "value") -> Column:
+    """Aggregate: the value of the single row in period ``at``; NULL when the
+    group has no row or several rows in that period."""
+    hit = F.col(period) == at
+    return F.when(F.count_if(hit) == 1, F.max(F.when(hit, F.col(value))))
+
+
+def order_categories(df: DataFrame, label: str, measure: str,
+                     by: Sequence[str] = (), name: str = "axis_position") -> DataFrame:
+    """Labels ordered by ascending mean of ``measure`` (ties by label bytes),
+    numbered from 1 within ``by``; NULL labels are left out."""
+    from pyspark.sql import Window
+
+    means = (df.where(F.col(label).isNotNull()).groupBy(*by, label)
+             .agg(F.avg(measure).alias("mean_value")))
+    w = Window.partitionBy(*by).orderBy(F.col("mean_value").asc(), F.col(label).asc())
+    return means.withColumn(name, F.row_number().over(w).cast("int"))

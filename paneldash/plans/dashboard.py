@@ -7,15 +7,17 @@ whose code is NULL or not on the ``excluded`` list of ``code_lists``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paneldash import presets
 from paneldash.functions.formats import (dollars_billions, dollars_trillions, dollars_units,
                                          growth_card_label, percent_label)
-from paneldash.functions.growth import growth_pct, growth_rate, trend_class
+from paneldash.functions.growth import (flag_selected, growth_pct, growth_rate, log_scale,
+                                        trend_class)
 from paneldash.functions.text import clean_label, compose_text
-from paneldash.operators.aggregates import exact_sum, groupset_sum
+from paneldash.operators.aggregates import (endpoint_totals, groupset_sum, order_categories,
+                                            value_at)
 from paneldash.operators.filters import code_list, keep_members, leaves
 from paneldash.operators.ranking import detail_order, number_within, top_per_group
 from paneldash.operators.series import with_previous
@@ -66,13 +68,8 @@ def regional_growth(panel: DataFrame, code_lists: DataFrame,
                     end: int = presets.END_PERIOD) -> DataFrame:
     """Growth in percent per cleaned regional label between two years; codes
     sharing a label are summed, labels without both endpoints are dropped."""
-    rows = (_regional_rows(panel, code_lists)
-            .where(F.col("entity_name").isNotNull() & F.col("period").isin(start, end)))
-    per_label = rows.groupBy("region_label").agg(
-        F.coalesce(exact_sum(F.when(F.col("period") == start, F.col("value"))),
-                   F.lit(0.0)).alias("start_value"),
-        F.coalesce(exact_sum(F.when(F.col("period") == end, F.col("value"))),
-                   F.lit(0.0)).alias("end_value"))
+    rows = _regional_rows(panel, code_lists).where(F.col("entity_name").isNotNull())
+    per_label = endpoint_totals(rows, "region_label", start, end)
     kept = per_label.where((F.col("start_value") > 0) & (F.col("end_value") > 0))
     kept = kept.withColumn("growth_pct", growth_pct(F.col("start_value"), F.col("end_value")))
     ranked = number_within(kept, [], [F.col("growth_pct").desc(), F.col("region_label").asc()])
@@ -90,13 +87,9 @@ def entity_growth(panel: DataFrame, start: int = presets.START_PERIOD,
 
     An endpoint counts only when the entity has exactly one row in that year.
     """
-    def endpoint(year: int) -> F.Column:
-        at = F.col("period") == year
-        return F.when(F.count_if(at) == 1, F.max(F.when(at, F.col("value"))))
-
     named = panel.where(F.col("entity_name").isNotNull())
-    per_name = named.groupBy("entity_name").agg(endpoint(start).alias("start_value"),
-                                                endpoint(end).alias("end_value"))
+    per_name = named.groupBy("entity_name").agg(value_at(start).alias("start_value"),
+                                                value_at(end).alias("end_value"))
     g = growth_pct(F.col("start_value"), F.col("end_value"))
     return (per_name.withColumn("growth_pct", g)
             .withColumn("trend", trend_class(F.col("growth_pct")))
@@ -108,7 +101,7 @@ def geo_snapshot(panel: DataFrame, code_lists: DataFrame) -> DataFrame:
     rows = leaves(panel, code_lists).where(
         F.col("entity_code").isNotNull() & F.col("segment").isNotNull())
     return rows.select("period", "entity_code", "entity_name", "segment", "value",
-                       F.log10(F.col("value")).alias("log_value"),
+                       log_scale(F.col("value")).alias("log_value"),
                        dollars_billions(F.col("value")).alias("value_label"))
 
 
@@ -136,7 +129,7 @@ def milestone_series(spark: SparkSession, kpi: DataFrame, start: int = presets.S
                               F.explode(shown_years(F.col("selected_period"))).alias("period"))
     out = shown.join(kpi, "period")
     return out.select("selected_period", "entity_name", "period", "value",
-                      (F.col("period") == F.col("selected_period")).alias("is_selected"),
+                      flag_selected(F.col("period"), F.col("selected_period")).alias("is_selected"),
                       "label")
 
 
@@ -169,11 +162,7 @@ def top_entities(panel: DataFrame, code_lists: DataFrame, n: int = presets.TOP_N
 
 def top10_axis_order(top: DataFrame) -> DataFrame:
     """Axis order of each year's top-10 chart: ascending mean value per name."""
-    means = (top.where(F.col("entity_name").isNotNull())
-             .groupBy("period", "entity_name").agg(F.avg("value").alias("mean_value")))
-    w = Window.partitionBy("period").orderBy(F.col("mean_value").asc(),
-                                             F.col("entity_name").asc())
-    return means.withColumn("axis_position", F.row_number().over(w).cast("int"))
+    return order_categories(top, "entity_name", "value", ["period"])
 
 
 def chart_tooltips(geo: DataFrame, top: DataFrame) -> DataFrame:

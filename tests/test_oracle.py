@@ -41,3 +41,12 @@ def test_deep_pages_match_reference(spark, tables_root):
                               jobs._detail_rows(spark, folder), shallow_pages=0)
     expected = duckdb_result(oracle.QUERIES["request_detail_page"], folder)
     assert mismatches(got, expected) == []
+
+
+def test_search_fallback_matches_reference(spark, tables_root, monkeypatch):
+    from paneldash.plans import requests as request_plans
+    monkeypatch.setattr(request_plans, "VOCABULARY_BROADCAST_LIMIT", -1)
+    folder = os.path.join(tables_root, "odd")
+    for name in ("request_match_counts", "request_detail_page"):
+        expected = duckdb_result(oracle.QUERIES[name], folder)
+        assert mismatches(getattr(jobs, name)(spark, folder), expected) == [], name
