@@ -27,9 +27,19 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def panel(spark: SparkSession, tables_dir: str, cutoff: str | None = None) -> DataFrame:
-    """The current panel, built from the landed lines and the manifest."""
-    return ingest.build_panel(_t(spark, tables_dir, "gdp_feed"),
-                              _t(spark, tables_dir, "feed_files"), cutoff)
+    """The current panel.
+
+    Registered files not merged yet are merged into the stored panel first
+    (a no-op when it is up to date), then the stored panel is read, so queries
+    share one materialised, period-partitioned panel. With ``cutoff`` the
+    panel is rebuilt from the files received before that moment.
+    """
+    feed, files = _t(spark, tables_dir, "gdp_feed"), _t(spark, tables_dir, "feed_files")
+    if cutoff is not None:
+        return ingest.build_panel(feed, files, cutoff)
+    root = storage.warehouse_for(spark, tables_dir) + "/deliveries"
+    deliveries.merge_new_deliveries(spark, feed, files, root)
+    return deliveries.stored_panel(spark, root)
 
 
 def _codes(spark: SparkSession, tables_dir: str) -> DataFrame:

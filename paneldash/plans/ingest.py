@@ -71,10 +71,11 @@ def manifest(feed_files: DataFrame) -> DataFrame:
 def registered_rows(clean: DataFrame, feed_files: DataFrame,
                     cutoff: str | None = None) -> DataFrame:
     """Clean rows of files in the manifest, with their ``received_at``;
-    with ``cutoff``, only files received strictly before it."""
+    with ``cutoff`` (text with a zone offset), only files received strictly
+    before that moment."""
     files = manifest(feed_files).select("file_name", "received_at")
     if cutoff is not None:
-        files = files.where(F.col("received_at") < F.to_timestamp(F.lit(cutoff)))
+        files = files.where(F.col("received_at") < F.lit(cutoff).cast("timestamp"))
     return clean.join(files, "file_name")
 
 

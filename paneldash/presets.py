@@ -34,7 +34,7 @@ MAP_TOOLTIP_SEP = " <br>PIB: "
 TOP10_TOOLTIP_PREFIX = "Pays: "
 
 # Moment before which deliveries form the reproducible as-of panel.
-AS_OF_CUTOFF = "2024-01-01 00:00:00"
+AS_OF_CUTOFF = "2024-01-01 00:00:00+00:00"
 
 # Stand-in panel built from the order tables: year range, regional suffix by
 # region key modulo 3, and the customer key modulus that leaves a segment out.

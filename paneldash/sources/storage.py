@@ -16,11 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from paneldash.session import storage_root
 
 
+WAREHOUSE_CONF = "paneldash.warehouse"
+
+
 def warehouse_for(spark: SparkSession, tables_dir: str) -> str:
-    """Folder for the tables derived from one input folder."""
+    """Folder for the tables derived from one input folder.
+
+    Lives under the session setting ``paneldash.warehouse`` when given, else
+    under ``<spark.checkpoint.dir>/paneldash``.
+    """
     key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
     name = os.path.basename(os.path.normpath(tables_dir)) or "tables"
-    return f"{storage_root(spark)}/paneldash/{name}-{key}"
+    root = spark.conf.get(WAREHOUSE_CONF, None) or f"{storage_root(spark)}/paneldash"
+    return f"{root.rstrip('/')}/{name}-{key}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -50,3 +50,11 @@ def test_search_fallback_matches_reference(spark, tables_root, monkeypatch):
     for name in ("request_match_counts", "request_detail_page"):
         expected = duckdb_result(oracle.QUERIES[name], folder)
         assert mismatches(getattr(jobs, name)(spark, folder), expected) == [], name
+
+
+def test_automaton_matching_matches_reference(spark, tables_root, monkeypatch):
+    from paneldash.plans import requests as request_plans
+    monkeypatch.setattr(request_plans, "JVM_VOCABULARY_LIMIT", 0)
+    folder = os.path.join(tables_root, "odd")
+    expected = duckdb_result(oracle.QUERIES["request_match_counts"], folder)
+    assert mismatches(jobs.request_match_counts(spark, folder), expected) == []
