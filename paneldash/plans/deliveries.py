@@ -22,6 +22,12 @@ from paneldash.session import ensure_checkpoint_dir
 from paneldash.sources.tables import feed_text
 
 
+# Largest number of new files whose list is broadcast to the feed scan; a
+# longer list is joined by a shuffle. A checkpointed list carries no size
+# statistics, so the planner would not broadcast it on its own.
+FILES_BROADCAST_LIMIT = 1_000_000
+
+
 def _committed(spark: SparkSession, root: str) -> int | None:
     return storage.latest_version(spark, f"{root}/merged_files")
 
@@ -39,8 +45,11 @@ def merge_new_deliveries(spark: SparkSession, gdp_feed: DataFrame, feed_files: D
         done = storage.read_version(spark, f"{root}/merged_files", version)
         new_files = landed.join(done, "file_name", "left_anti")
     new_files = new_files.checkpoint()
-    if new_files.limit(1).count() == 0:
+    n_new = new_files.count()
+    if n_new == 0:
         return version
+    if n_new <= FILES_BROADCAST_LIMIT:
+        new_files = F.broadcast(new_files)
     lines = gdp_feed.join(new_files.select("file_name"), "file_name", "left_semi")
     parsed = ingest.parse_lines(feed_text(lines))
     target = 0 if version is None else version + 1
