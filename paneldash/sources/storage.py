@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -91,4 +92,19 @@ def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
 
 def write_version(df: DataFrame, path: str, version: int,
                   partition_by: tuple[str, ...] = ()) -> None:
-    write_table(df, f"{path}/v={version}", partition_by)
+    """Commit version ``version`` of a snapshot table.
+
+    The data is written to a private attempt folder and renamed to
+    ``v=<version>``, so readers see a version complete or not at all. When
+    another writer committed the same version first (same inputs, same
+    content), this attempt is discarded.
+    """
+    spark = df.sparkSession
+    final = f"{path}/v={version}"
+    attempt = f"{path}/_attempt-{version}-{uuid.uuid4().hex}"
+    write_table(df, attempt, partition_by)
+    jvm = spark.sparkContext._jvm
+    src, dst = jvm.org.apache.hadoop.fs.Path(attempt), jvm.org.apache.hadoop.fs.Path(final)
+    fs = dst.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(dst) or not fs.rename(src, dst):
+        fs.delete(src, True)
