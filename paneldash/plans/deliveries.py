@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from paneldash.plans import ingest
 from paneldash.sources import storage
@@ -51,7 +52,9 @@ def merge_new_deliveries(spark: SparkSession, gdp_feed: DataFrame, feed_files: D
     if n_new <= FILES_BROADCAST_LIMIT:
         new_files = F.broadcast(new_files)
     lines = gdp_feed.join(new_files.select("file_name"), "file_name", "left_semi")
-    parsed = ingest.parse_lines(feed_text(lines))
+    # The new lines are parsed once and kept (spilling to disk as needed)
+    # for both outputs; a lost executor's share is recomputed from the scan.
+    parsed = ingest.parse_lines(feed_text(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     target = 0 if version is None else version + 1
     storage.write_version(parsed.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "year_text", "value_text", "reason"),
@@ -65,6 +68,7 @@ def merge_new_deliveries(spark: SparkSession, gdp_feed: DataFrame, feed_files: D
     if version is not None:
         files = storage.read_version(spark, f"{root}/merged_files", version).unionByName(files)
     storage.write_version(files.distinct(), f"{root}/merged_files", target)
+    parsed.unpersist()
     return target
 
 
