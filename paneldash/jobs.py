@@ -57,22 +57,23 @@ def read_feed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_gdp_feed(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Write the clean rows (partitioned by period) and the rejected lines,
-    then return the clean table as written."""
+    """Write the clean rows (partitioned by period) and the rejected lines as
+    new committed versions of their tables, then return the clean table as
+    written. A rerun commits an identical version; nothing is deleted."""
     wh = warehouse or storage.warehouse_for(spark, tables_dir)
     raw = _t(spark, tables_dir, "gdp_feed")
-    storage.write_table(ingest.clean_rows(raw), f"{wh}/clean", ("period",))
-    storage.write_table(ingest.rejected_rows(raw), f"{wh}/quarantine")
-    return storage.read_table(spark, f"{wh}/clean", ingest.CLEAN_COLS)
+    storage.write_next_version(ingest.clean_rows(raw), f"{wh}/clean", ("period",))
+    storage.write_next_version(ingest.rejected_rows(raw), f"{wh}/quarantine")
+    return storage.read_latest(spark, f"{wh}/clean", ingest.CLEAN_COLS)
 
 
 def quarantine_rejects(spark: SparkSession, tables_dir: str,
                        warehouse: str | None = None) -> DataFrame:
     """Write the rejected lines to the quarantine table and return them."""
     wh = warehouse or storage.warehouse_for(spark, tables_dir)
-    storage.write_table(ingest.rejected_rows(_t(spark, tables_dir, "gdp_feed")),
-                        f"{wh}/quarantine")
-    return storage.read_table(spark, f"{wh}/quarantine")
+    storage.write_next_version(ingest.rejected_rows(_t(spark, tables_dir, "gdp_feed")),
+                               f"{wh}/quarantine")
+    return storage.read_latest(spark, f"{wh}/quarantine")
 
 
 def merge_deliveries(spark: SparkSession, tables_dir: str,
@@ -108,8 +109,8 @@ def dashboard_startup(spark: SparkSession, tables_dir: str,
     counts = None
     for name in STARTUP_TABLES:
         path = f"{wh}/dashboard/{name}"
-        storage.write_table(builders[name](current, codes), path)
-        count = storage.read_table(spark, path).groupBy().agg(F.count(F.lit(1)).alias("rows"))
+        storage.write_next_version(builders[name](current, codes), path)
+        count = storage.read_latest(spark, path).groupBy().agg(F.count(F.lit(1)).alias("rows"))
         count = count.select(F.lit(name).alias("table_name"), "rows")
         counts = count if counts is None else counts.unionByName(count)
     return counts

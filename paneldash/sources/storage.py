@@ -108,3 +108,21 @@ def write_version(df: DataFrame, path: str, version: int,
     fs = dst.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(dst) or not fs.rename(src, dst):
         fs.delete(src, True)
+
+
+def write_next_version(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> int:
+    """Commit ``df`` as the next version of a snapshot table; earlier versions
+    stay untouched. Returns the version written."""
+    latest = latest_version(df.sparkSession, path)
+    version = 0 if latest is None else latest + 1
+    write_version(df, path, version, partition_by)
+    return version
+
+
+def read_latest(spark: SparkSession, path: str, columns: tuple[str, ...] = ()) -> DataFrame:
+    """The latest committed version of a snapshot table."""
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no committed version under {path}")
+    df = read_version(spark, path, version)
+    return df.select(*columns) if columns else df
