@@ -277,17 +277,17 @@ def request_detail_page(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Stand-in panel from the order tables --------------------------------------
 
-def driver_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_value_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_panel.build_order_panel(*[_t(spark, tables_dir, n) for n in
                                            ("orders", "customer", "nation", "region")])
 
 
-def driver_top_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return order_panel.order_top_entities(driver_panel(spark, tables_dir))
+def order_top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_panel.order_top_entities(order_value_panel(spark, tables_dir))
 
 
-def driver_segment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return order_panel.order_segment_totals(driver_panel(spark, tables_dir))
+def order_segment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_panel.order_segment_totals(order_value_panel(spark, tables_dir))
 
 
 # Analytics ----------------------------------------------------------------

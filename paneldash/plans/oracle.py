@@ -1,4 +1,4 @@
-"""Reference SQL for the queries, in the DuckDB dialect.
+"""Check SQL for the queries, in the DuckDB dialect.
 
 Each ``sql/<query>.sql`` file states what its query returns, independently
 of the Spark plan, over the input tables registered as views under their
@@ -25,7 +25,7 @@ def compose(body: str, shared: str) -> str:
 
 
 def load_queries(sql_dir: Path = SQL_DIR) -> dict[str, str]:
-    """Every reference statement, keyed by query name."""
+    """Every check statement, keyed by query name."""
     shared = (sql_dir / f"{SHARED}.sql").read_text()
     shared = "\n".join(line for line in shared.splitlines() if not line.startswith("--"))
     return {p.stem: compose(p.read_text(), shared)

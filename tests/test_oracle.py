@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, run by DuckDB over the same tables."""
+"""Each query against its check SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -14,11 +14,11 @@ from paneldash.plans import oracle
 # statement; the larger folder checks the headline queries at volume.
 ALL = sorted(oracle.QUERIES)
 HEADLINE = ["segment_totals", "top_entities", "detail_table", "period_growth", "entity_growth",
-            "merge_deliveries", "request_detail_page", "driver_top_entities"]
+            "merge_deliveries", "request_detail_page", "order_top_customers"]
 
 
 @pytest.mark.parametrize("name", ALL)
-def test_matches_reference_on_odd_rows(spark, tables_root, name):
+def test_matches_sql_on_odd_rows(spark, tables_root, name):
     folder = os.path.join(tables_root, "odd")
     if not os.path.isdir(folder):
         pytest.skip("no odd-rows folder next to the scale folders")
@@ -27,13 +27,13 @@ def test_matches_reference_on_odd_rows(spark, tables_root, name):
 
 
 @pytest.mark.parametrize("name", HEADLINE)
-def test_matches_reference_at_volume(spark, tables_root, name):
+def test_matches_sql_at_volume(spark, tables_root, name):
     folder = os.path.join(tables_root, "sf0.01")
     expected = duckdb_result(oracle.QUERIES[name], folder)
     assert mismatches(getattr(jobs, name)(spark, folder), expected) == []
 
 
-def test_deep_pages_match_reference(spark, tables_root):
+def test_deep_pages_match_sql(spark, tables_root):
     from paneldash.plans.requests import request_detail_page
     from paneldash.sources.tables import load_table
     folder = os.path.join(tables_root, "sf0.01")
@@ -43,7 +43,7 @@ def test_deep_pages_match_reference(spark, tables_root):
     assert mismatches(got, expected) == []
 
 
-def test_search_fallback_matches_reference(spark, tables_root, monkeypatch):
+def test_search_fallback_matches_sql(spark, tables_root, monkeypatch):
     from paneldash.plans import requests as request_plans
     monkeypatch.setattr(request_plans, "VOCABULARY_BROADCAST_LIMIT", -1)
     folder = os.path.join(tables_root, "odd")
@@ -52,7 +52,7 @@ def test_search_fallback_matches_reference(spark, tables_root, monkeypatch):
         assert mismatches(getattr(jobs, name)(spark, folder), expected) == [], name
 
 
-def test_automaton_matching_matches_reference(spark, tables_root, monkeypatch):
+def test_automaton_matching_matches_sql(spark, tables_root, monkeypatch):
     from paneldash.plans import requests as request_plans
     monkeypatch.setattr(request_plans, "JVM_VOCABULARY_LIMIT", 0)
     folder = os.path.join(tables_root, "odd")
@@ -60,7 +60,7 @@ def test_automaton_matching_matches_reference(spark, tables_root, monkeypatch):
     assert mismatches(jobs.request_match_counts(spark, folder), expected) == []
 
 
-def test_revisions_numbered_across_tasks_match_reference(spark, tables_root):
+def test_revisions_numbered_across_tasks_match_sql(spark, tables_root):
     from paneldash.plans import ingest
     from paneldash.sources.tables import load_table
     folder = os.path.join(tables_root, "odd")
