@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paneldash.llm.numbering import number_rows
+
 
 def category_level(value: Column, bits: int) -> Column:
     """A stable level for a category; null has a level of its own kind (0)."""
@@ -71,31 +73,19 @@ def shard_rows(df: DataFrame, levels: dict[str, Column], order_by: list[str], sh
     table gives an empty result.
     """
     axes = [f"_axis_{i}" for i in range(len(levels))]
-    rows = (df.withColumns(dict(zip(axes, levels.values(), strict=True)))
-            .withColumn("_part", F.pmod(F.xxhash64(*order_by), F.lit(splits)).cast("int")))
-    keys = [*axes, "_part"]
-    numbered = rows.withColumn("_place", F.row_number().over(
-        Window.partitionBy(*keys).orderBy(*order_by)) - 1)
-
-    parts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    within = Window.partitionBy(*axes).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.withColumn("_in_cell", F.coalesce(F.sum("_rows").over(within), F.lit(0)))
+    rows = df.withColumns(dict(zip(axes, levels.values(), strict=True)))
+    numbered, cells = number_rows(rows, axes, order_by, "_place", splits)
     # At most 2**(bits * dimensions) cells, whatever the table's size.
-    cells = with_curve_index(parts.groupBy(*axes).agg(F.sum("_rows").alias("_cell_rows")),
-                             axes, bits, "curve_index")
+    cells = with_curve_index(cells, axes, bits, "curve_index")
     before = Window.orderBy("curve_index").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy("curve_index").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
-    cells = (cells.withColumn("_cell_start", F.coalesce(F.sum("_cell_rows").over(before), F.lit(0)))
-             .withColumn("_total", F.sum("_cell_rows").over(everything)).drop("_cell_rows"))
-    starts = (parts.join(cells, axes)
-              .withColumn("_start", F.col("_cell_start") + F.col("_in_cell"))
-              .select(*keys, "curve_index", "_start", "_total"))
-
-    position = F.col("_start") + F.col("_place")
+    starts = cells.select(*axes, "curve_index",
+                          F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_start"),
+                          F.sum("rows").over(everything).alias("_total"))
     first = F.expr(f"(shard * _total + {shards - 1}) div {shards}")
-    return (numbered.join(starts, keys)
-            .withColumn("_position", position)
+    return (numbered.join(starts, axes)
+            .withColumn("_position", F.col("_start") + F.col("_place"))
             .withColumn("shard", F.expr(f"_position * {shards} div _total").cast("int"))
             .withColumn("slot", F.col("_position") - first)
-            .drop(*keys, "_place", "_start", "_total", "_position"))
+            .drop(*axes, "_place", "_start", "_total", "_position"))

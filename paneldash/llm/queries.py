@@ -7,10 +7,16 @@ the settings used in production, to its whole table.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paneldash.llm import hilbert_shards, phrase_index, url_rules
+from paneldash.llm import (context_mixing, hilbert_shards, packing, phrase_index, quality,
+                           shingle_join, toxicity, url_rules, vector_links, warc)
+from paneldash.llm.labelled import fold_of, training_sample
+from paneldash.session import storage_root
 
 SHARDS = 40
 
@@ -22,6 +28,16 @@ URL_RULES = [
     ("org", "/fr/", "allow"),
 ]
 
+#: One fold of four is never learned from, so scores can be tested on it.
+FOLDS, TEST_FOLD = 4, 2
+#: Labelled documents that a classifier is trained on, at most, by label.
+QUALITY_SAMPLE = {0: 2000, 1: 2000}
+TOXICITY_SAMPLE = {0: 3000, 1: 1500}
+GOOD_FROM, TOXIC_FROM = 0.7, 0.3
+
+SEQUENCE_TOKENS, END_ID = 1024, 2
+VOCABULARY = "byte_bpe_50k.json"
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -61,3 +77,74 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     pages = _table(spark, tables_dir, "pages").select("page_id", "url")
     return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages as WARC files, index them, and look every page up again."""
+    folder = f"{storage_root(spark)}/archive-{uuid.uuid4().hex}"
+    pages = _table(spark, tables_dir, "pages")
+    warc.write_archives(warc.plan_records(pages), f"{folder}/warc")
+    warc.write_index(warc.list_captures(spark, f"{folder}/warc"), f"{folder}/index")
+    found = warc.lookup(pages.select(warc.url_key(F.col("url")).alias("key")), f"{folder}/index")
+    return warc.read_records(found).select("page_id", "payload_bytes", "payload_digest",
+                                           "record_type", "refers_to")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles."""
+    return shingle_join.link_documents(_table(spark, tables_dir, "documents"), width=4, percent=85)
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95."""
+    return vector_links.link_vectors(_table(spark, tables_dir, "embeddings"), threshold=0.95)
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """The quality classifier, trained on labelled documents outside the test fold."""
+    return quality.train(*training_sample(docs, labels, "quality",
+                                          fold_of("doc_id", FOLDS) == TEST_FOLD, QUALITY_SAMPLE))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """The toxicity classifier, trained on labelled documents outside the test fold."""
+    return toxicity.train(*training_sample(docs, labels, "toxic",
+                                           fold_of("doc_id", FOLDS) == TEST_FOLD, TOXICITY_SAMPLE))
+
+
+def _scored(spark: SparkSession, tables_dir: str, fit, least: float) -> DataFrame:
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = fit(docs, _table(spark, tables_dir, "labels"))
+    return quality.add_scores(docs, model).select(
+        "doc_id", (fold_of("doc_id", FOLDS) == TEST_FOLD).alias("held_out"), "score",
+        (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    return _scored(spark, tables_dir, quality_model, GOOD_FROM)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    return _scored(spark, tables_dir, toxicity_model, TOXIC_FROM)
+
+
+def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Places of all documents' tokens in sequences of 1024."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    pieces = packing.token_pieces(docs, os.path.join(folder, VOCABULARY), SEQUENCE_TOKENS, END_ID,
+                                  with_ids=False).drop("ids")
+    return packing.pack(pieces, packing.Capacity(tokens=SEQUENCE_TOKENS))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into training sequences of 1024 tokens."""
+    return packed_documents(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of each document under a model of nine tenths of them."""
+    return context_mixing.score_documents(_table(spark, tables_dir, "documents"),
+                                          held_out=fold_of("doc_id", 10) == 0)

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 SEGMENT_BYTES = 1 << 20
+GROUP_BYTES = 1 << 16
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -55,7 +56,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
     if texts.null_count:
-        texts = texts.fill_null("")
+        texts = texts.fill_null(b"" if pa.types.is_binary(texts.type) else "")
     width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
     buffers = texts.buffers()
     if len(texts) == 0 or buffers[1] is None:
@@ -115,7 +116,7 @@ def hashed_words(texts: pa.Array, word_byte: np.ndarray
     data, offsets = text_bytes(texts)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + SEGMENT_BYTES // 2, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + GROUP_BYTES, "right")) - 1
         last = min(max(last, first + 1), len(texts))
         part = LOWER[data[offsets[first]:offsets[last]]]
         if len(part) > SEGMENT_BYTES:
@@ -135,3 +136,67 @@ def hashed_words(texts: pa.Array, word_byte: np.ndarray
             bounds = np.append(np.searchsorted(starts, text_starts), len(starts))
         yield first, last, hashes, bounds
         first = last
+
+
+#: Spaces that follow every piece, so that no n-gram runs into the next one.
+PADDING = 4
+
+
+def padded_pieces(texts: pa.Array, fold: np.ndarray, overlap: int = 0
+                  ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Lay out texts for counting n-grams, about a megabyte at a time.
+
+    Yields ``(data, starts, owners)``: bytes passed through ``fold``, where each
+    piece starts in them, and the number of the text it belongs to. A text is
+    one piece unless it is longer than a segment; then it is cut after white
+    space, and each piece repeats up to ``overlap`` bytes of the one before.
+    How a text is cut depends on nothing but the text.
+    """
+    data, offsets = text_bytes(texts)
+    pieces: list[np.ndarray] = []
+    owners: list[int] = []
+    size, gap = 0, np.full(PADDING, 32, np.uint8)
+
+    def laid_out() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        lengths = np.array([len(p) for p in pieces])
+        starts = np.append(0, np.cumsum(lengths[:-1] + PADDING)) + PADDING
+        joined = [gap]
+        for piece in pieces:
+            joined += [piece, gap]
+        return fold[np.concatenate(joined)], starts, np.array(owners)
+
+    for number in range(len(texts)):
+        text = data[offsets[number]:offsets[number + 1]]
+        cuts = _segments(text, SPACED) if len(text) > GROUP_BYTES else [(0, len(text))]
+        for start, end in cuts:
+            if start and overlap:
+                spaces = np.flatnonzero(~SPACED[text[max(start - overlap, 0):start]])
+                start = max(start - overlap, 0) + int(spaces[0]) + 1
+            if pieces and size + end - start > GROUP_BYTES:
+                yield laid_out()
+                pieces, owners, size = [], [], 0
+            pieces.append(text[start:end])
+            owners.append(number)
+            size += end - start
+    if pieces:
+        yield laid_out()
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the given spans of ``data``."""
+    if len(data) <= SEGMENT_BYTES:
+        return _hash_spans(data, starts, ends)
+    return np.concatenate([_hash_spans(data[a:b], np.array([0]), np.array([b - a]))
+                           for a, b in zip(starts, ends, strict=True)] or [np.empty(0, np.uint64)])
+
+
+def byte_grams(data: np.ndarray) -> np.ndarray:
+    """The four bytes from each position on, as one integer."""
+    data = data.astype(np.uint32)
+    grams = data[:-3] | data[1:-2] << 8 | data[2:-1] << 16 | data[3:] << 24
+    return grams
+
+
+def bucket(values: np.ndarray, bits: int) -> np.ndarray:
+    """Spread 32-bit integers over ``2**bits`` buckets."""
+    return (values.astype(np.uint32) * np.uint32(2654435769)) >> np.uint32(32 - bits)
