@@ -7,15 +7,12 @@ by about half each time, and the edges never outnumber those given.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paneldash.session import ensure_checkpoint_dir
-
-
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("child", "parent").cast(
-        "decimal(38,0)"))).first())
+from paneldash.session import storage_root
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
@@ -23,14 +20,22 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
     Returns ``vertex`` and ``component``, the smallest vertex that can be
     reached. Vertices that are smallest themselves, or have no edge, are left
-    out. Loops, repeated and two-way edges are allowed.
+    out. Loops, repeated and two-way edges are allowed. The edges of each round
+    are written to the cluster's shared folder.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
+    spark = edges.sparkSession
+    folder = f"{storage_root(spark)}/components-{uuid.uuid4().hex}"
     edges = (edges.where(F.col("a") != F.col("b"))
-             .select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent"))
-             .distinct().checkpoint())
-    state = _state(edges)
-    while state[0]:
+             .select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent")))
+    number, before = 0, None
+    while True:
+        edges.distinct().write.parquet(f"{folder}/{number}")
+        edges = spark.read.schema(edges.schema).parquet(f"{folder}/{number}")
+        state = tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("child", "parent").cast(
+            "decimal(38,0)"))).first())
+        if not state[0] or state == before:
+            return edges.select(F.col("child").alias("vertex"), F.col("parent").alias("component"))
+        number, before = number + 1, state
         both = edges.unionAll(edges.select(F.col("parent").alias("child"),
                                            F.col("child").alias("parent")))
         least = (both.groupBy("child").agg(F.min("parent").alias("least"))
@@ -41,9 +46,4 @@ def component_labels(edges: DataFrame) -> DataFrame:
         least = large.groupBy("child").agg(F.min("parent").alias("least"))
         small = (large.join(least, "child").where(F.col("parent") != F.col("least"))
                  .select(F.col("parent").alias("child"), F.col("least").alias("parent")))
-        edges = (small.unionAll(least.select("child", F.col("least").alias("parent")))
-                 .distinct().checkpoint())
-        before, state = state, _state(edges)
-        if before == state:
-            break
-    return edges.select(F.col("child").alias("vertex"), F.col("parent").alias("component"))
+        edges = small.unionAll(least.select("child", F.col("least").alias("parent")))

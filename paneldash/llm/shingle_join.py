@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 
 from paneldash.llm.components import component_labels
 from paneldash.llm.words import SPACED, hashed_words, mix
-from paneldash.session import ensure_checkpoint_dir, storage_root
+from paneldash.session import storage_root
 
 #: Fragments in which overlaps are counted.
 COUNTED_FRAGMENTS = 8
 #: Size of the filter that keeps most texts without a candidate pair out of the count.
 FILTER_BITS = 25
+#: Members of a group that all others are compared with in a round.
+HUBS = 4
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -171,8 +173,8 @@ def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
 def _components(keys: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Components of classes that share keys, as ``vertex`` and ``component``.
 
-    In each round every key's classes are compared with one of them, drawn anew,
-    unless both are in one component already. Once a round links nothing, the
+    In each round every key's classes are compared with a few of them, drawn
+    anew, unless both are in one component already. Once a round links nothing, the
     pairs that are still apart are compared directly.
     """
     fragments = _store(_fragments(docs, keys.select("id").distinct(), width), "fragments")
@@ -184,16 +186,21 @@ def _components(keys: DataFrame, docs: DataFrame, width: int, percent: int) -> D
         else:
             members = (keys.join(labels.withColumnRenamed("vertex", "id"), "id", "left")
                        .withColumn("component", F.coalesce("component", "id")))
+        drawn = [F.min(F.struct(F.xxhash64("id", F.lit(number * HUBS + i)), F.col("id").alias("id"),
+                                F.col("size").alias("size"), F.col("component").alias("component")))
+                 for i in range(HUBS)]
         apart = (members.groupBy("key")
                  .agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                      F.min(F.struct(F.xxhash64("id", F.lit(number)), F.col("id").alias("id"),
-                                     F.col("size").alias("size"),
-                                     F.col("component").alias("component"))).alias("hub"))
-                 .where(F.col("least") != F.col("most")).select("key", "hub"))
-        pairs = (members.join(apart, "key").where(F.col("component") != F.col("hub.component"))
-                 .select(F.col("hub.id").alias("a"), F.col("id").alias("b"),
-                         F.col("hub.size").alias("size_a"), F.col("size").alias("size_b")).distinct())
-        found = _linked(pairs, fragments, percent).checkpoint()
+                      F.array_distinct(F.array(*drawn)).alias("hubs"))
+                 .where(F.col("least") != F.col("most")).select("key", "hubs"))
+        pairs = (members.join(apart, "key").withColumn("hub", F.explode("hubs"))
+                 .where(F.col("component") != F.col("hub.component"))
+                 .select(F.least("hub.id", "id").alias("a"), F.greatest("hub.id", "id").alias("b"),
+                         F.when(F.col("hub.id") < F.col("id"), F.col("hub.size"))
+                         .otherwise(F.col("size")).alias("size_a"),
+                         F.when(F.col("hub.id") < F.col("id"), F.col("size"))
+                         .otherwise(F.col("hub.size")).alias("size_b")).distinct())
+        found = _store(_linked(pairs, fragments, percent), "links")
         searching = found.count() > 0
         if not searching:
             open_keys = members.join(apart.select("key"), "key", "left_semi")
@@ -202,7 +209,7 @@ def _components(keys: DataFrame, docs: DataFrame, width: int, percent: int) -> D
             pairs = (one.join(other, "key").where((F.col("a") < F.col("b"))
                                                   & (F.col("component_a") != F.col("component_b")))
                      .select("a", "b", "size_a", "size_b").distinct())
-            found = _linked(pairs, fragments, percent).checkpoint()
+            found = _store(_linked(pairs, fragments, percent), "links")
         links = found if links is None else links.unionAll(found)
         labels = component_labels(links)
     return labels
@@ -223,7 +230,6 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: s
     reachable by links, itself included. Texts without words, and null texts,
     link with nothing. Ids identify texts; repeated rows give repeated results.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     classes = (_describe(docs, width, percent, True).where(F.col("size") > 0)
                .groupBy("print", "size", "level")
