@@ -16,30 +16,26 @@ from paneldash import presets
 from paneldash.plans import analytics, dashboard, deliveries, ingest, order_panel, requests
 from paneldash.sources import storage
 from paneldash.sources.export import export_csv, read_exported
-from paneldash.sources.tables import feed_text, load_table, spread_input
+from paneldash.sources.tables import feed_text, load_table
 
 
 # Inputs -------------------------------------------------------------------
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    df = load_table(spark, tables_dir, name)
-    return spread_input(df) if name == "gdp_feed" else df
+    return load_table(spark, tables_dir, name)
 
 
 def panel(spark: SparkSession, tables_dir: str, cutoff: str | None = None) -> DataFrame:
     """The current panel.
 
-    Registered files not merged yet are merged into the stored panel first
-    (a no-op when it is up to date), then the stored panel is read, so queries
-    share one materialised, period-partitioned panel. With ``cutoff`` the
-    panel is rebuilt from the files received before that moment.
+    Queries share one stored, period-partitioned panel, which is built anew
+    when an input file was added, changed or removed. With ``cutoff`` the panel
+    is made from the files received before that moment, and not stored.
     """
-    feed, files = _t(spark, tables_dir, "gdp_feed"), _t(spark, tables_dir, "feed_files")
-    if cutoff is not None:
-        return ingest.build_panel(feed, files, cutoff)
-    root = storage.warehouse_for(spark, tables_dir) + "/deliveries"
-    deliveries.merge_new_deliveries(spark, feed, files, root)
-    return deliveries.stored_panel(spark, root)
+    if cutoff is None:
+        return merge_deliveries(spark, tables_dir)
+    return ingest.build_panel(_t(spark, tables_dir, "gdp_feed"), _t(spark, tables_dir, "feed_files"),
+                              cutoff)
 
 
 def _codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,13 +74,13 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str,
 
 def merge_deliveries(spark: SparkSession, tables_dir: str,
                      warehouse: str | None = None) -> DataFrame:
-    """Merge registered files not merged yet into the stored panel (snapshot
-    versions partitioned by period) and return the current panel. Only new
-    files are read; rerunning with no new files changes nothing."""
+    """Merge all registered deliveries into the stored panel and return it.
+    Rerunning on unchanged files reads the panel that is there."""
     root = (warehouse or storage.warehouse_for(spark, tables_dir)) + "/deliveries"
-    deliveries.merge_new_deliveries(spark, _t(spark, tables_dir, "gdp_feed"),
-                                    _t(spark, tables_dir, "feed_files"), root)
-    return deliveries.stored_panel(spark, root)
+    inputs = [f"{tables_dir.rstrip('/')}/{name}.parquet" for name in ("gdp_feed", "feed_files")]
+    return deliveries.current_panel(spark, _t(spark, tables_dir, "gdp_feed"),
+                                    _t(spark, tables_dir, "feed_files"),
+                                    deliveries.input_state(spark, inputs), root)
 
 
 STARTUP_TABLES = ("world_series", "segment_totals", "segment_choices", "country_choices",
@@ -93,10 +89,11 @@ STARTUP_TABLES = ("world_series", "segment_totals", "segment_choices", "country_
 
 def dashboard_startup(spark: SparkSession, tables_dir: str,
                       warehouse: str | None = None) -> DataFrame:
-    """Whole start-up job: merge new deliveries into the stored panel
-    (quarantining their rejected lines), then write every table the dashboard
-    reads. Returns one row per written table with its row count."""
+    """Whole start-up job: quarantine rejected lines, merge the deliveries into
+    the stored panel, then write every table the dashboard reads. Returns one
+    row per written table with its row count."""
     wh = warehouse or storage.warehouse_for(spark, tables_dir)
+    quarantine_rejects(spark, tables_dir, wh)
     current = merge_deliveries(spark, tables_dir, wh)
     codes = _codes(spark, tables_dir)
     builders = {

@@ -1,4 +1,4 @@
-"""Aggregates shared by the queries: exact sums and latest-wins selection."""
+"""Aggregates shared by the queries: sums and latest-wins selection."""
 
 from __future__ import annotations
 
@@ -7,22 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Decimal type for exact sums of doubles: values are taken to 6 decimals and
-# summed without rounding error, so totals do not depend on row order or
-# partitioning.
-EXACT_SUM_TYPE = "decimal(38,6)"
-
-
-def exact_sum(c: Column) -> Column:
-    """Order-independent sum of a double column, returned as double."""
-    return F.sum(c.cast(EXACT_SUM_TYPE)).cast("double")
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    payload: Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
 
-    A single hash aggregate of ``max(struct(order..., payload...))``. Keys
+    A single aggregate of ``max(struct(order..., payload...))``. Keys
     compare null-safely (NULLs form one group), and the aggregate combines on
     the map side, so a key repeated in every file costs one row per task
     before the shuffle. Because max is idempotent, commutative and
@@ -37,21 +26,21 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def groupset_sum(df: DataFrame, keys: Sequence[str], value: str = "value",
                  count_name: str = "entities") -> DataFrame:
-    """Exact sum and row count of ``value`` per key."""
-    return df.groupBy(*keys).agg(exact_sum(F.col(value)).alias(value),
+    """Sum and row count of ``value`` per key."""
+    return df.groupBy(*keys).agg(F.sum(F.col(value)).alias(value),
                                  F.count(F.lit(1)).alias(count_name))
 
 
 def endpoint_totals(df: DataFrame, key: Column | str, start: int, end: int,
                     period: str = "period", value: str = "value") -> DataFrame:
-    """Per key, exact sums of ``value`` in the ``start`` and ``end`` periods
+    """Per key, sums of ``value`` in the ``start`` and ``end`` periods
     side by side; a period without rows sums to 0."""
     key_col = F.col(key) if isinstance(key, str) else key
     rows = df.where(F.col(period).isin(start, end))
     return rows.groupBy(key_col).agg(
-        F.coalesce(exact_sum(F.when(F.col(period) == start, F.col(value))),
+        F.coalesce(F.sum(F.when(F.col(period) == start, F.col(value))),
                    F.lit(0.0)).alias("start_value"),
-        F.coalesce(exact_sum(F.when(F.col(period) == end, F.col(value))),
+        F.coalesce(F.sum(F.when(F.col(period) == end, F.col(value))),
                    F.lit(0.0)).alias("end_value"))
 
 

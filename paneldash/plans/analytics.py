@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from paneldash import presets
 from paneldash.functions.growth import growth_pct, growth_rate, trend_class
 from paneldash.functions.text import clean_label
-from paneldash.operators.aggregates import exact_sum
 from paneldash.operators.filters import code_list, keep_members, leaves
 from paneldash.operators.graph import bipartite_components
 from paneldash.operators.ranking import detail_order, top_overall, top_per_group
@@ -60,9 +59,9 @@ def aggregate_coverage(panel: DataFrame, code_lists: DataFrame) -> DataFrame:
 def world_leaf_reconciliation(world: DataFrame, panel: DataFrame,
                               code_lists: DataFrame) -> DataFrame:
     """Stored world total against the sum of leaves, per year."""
-    w = world.groupBy("period").agg(exact_sum(F.col("value")).alias("world_value"))
+    w = world.groupBy("period").agg(F.sum(F.col("value")).alias("world_value"))
     lv = leaves(panel, code_lists).groupBy("period").agg(
-        exact_sum(F.col("value")).alias("leaf_value"))
+        F.sum(F.col("value")).alias("leaf_value"))
     out = w.join(lv, "period", "full_outer")
     return out.select("period", "world_value", "leaf_value",
                       F.try_divide(F.col("leaf_value"), F.col("world_value")).alias("leaf_share"))
@@ -123,7 +122,7 @@ def world_yoy_growth(world: DataFrame) -> DataFrame:
 
 def segment_share_of_world(totals: DataFrame, world: DataFrame) -> DataFrame:
     """Share of the stored world total made up by each group's leaf total."""
-    w = world.groupBy("period").agg(exact_sum(F.col("value")).alias("world_value"))
+    w = world.groupBy("period").agg(F.sum(F.col("value")).alias("world_value"))
     out = totals.join(w, "period", "left")
     return out.select("period", "segment", "value", "world_value",
                       F.try_divide(F.col("value"), F.col("world_value")).alias("share"))
@@ -157,7 +156,7 @@ def regional_growth_all_pairs(panel: DataFrame, code_lists: DataFrame,
                 .withColumn("region_label",
                             clean_label(F.col("entity_name"), presets.REGION_SUFFIXES)))
     sums = (labelled.groupBy("region_label", "period")
-            .agg(exact_sum(F.col("value")).alias("value")).where(F.col("value") > 0))
+            .agg(F.sum(F.col("value")).alias("value")).where(F.col("value") > 0))
     pairs = ordered_pairs(sums, ("region_label",))
     return pairs.select("region_label", "start_period", "end_period", "start_value", "end_value",
                         growth_pct(F.col("start_value"), F.col("end_value")).alias("growth_pct"))

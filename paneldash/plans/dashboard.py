@@ -30,7 +30,7 @@ def world_series(panel: DataFrame, code_lists: DataFrame) -> DataFrame:
 
 
 def segment_totals(panel: DataFrame, code_lists: DataFrame) -> DataFrame:
-    """Exact sum and count of leaves with an income group, per year and group."""
+    """Sum and count of leaves with an income group, per year and group."""
     grouped = leaves(panel, code_lists).where(F.col("segment").isNotNull())
     return groupset_sum(grouped, ["period", "segment"])
 

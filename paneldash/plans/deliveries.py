@@ -1,94 +1,51 @@
-"""Incremental merge of new deliveries into the stored panel.
-
-The panel table keeps committed snapshot versions (``<root>/panel/v=<n>``,
-partitioned by period) together with the list of files merged into each
-version (``<root>/merged_files/v=<n>``) and the rejected lines of the files
-that version added (``<root>/quarantine/v=<n>``). A run reads only lines of
-registered files that no committed version has merged, upserts their clean
-rows into the latest panel (only the touched entity keys are re-aggregated)
-and commits version n + 1. A version counts as committed once its file list
-is written, which happens last, so a run stopped half-way is simply redone
-from the same inputs; a run with no new files changes nothing.
+"""The stored panel: built from all deliveries, kept until an input changes.
+
+Each build writes a folder of its own and is published by one small commit
+record, written last. The record names the state of the input files (path,
+size and modification time of each), so a panel is read only while it matches
+its inputs: late lines of a known file, a file registered late or a withdrawn
+one each lead to a new build. A run stopped half-way leaves no record and is
+simply done again, and of runs that build the same state at once one wins.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from paneldash.plans import ingest
 from paneldash.sources import storage
-from paneldash.session import ensure_checkpoint_dir
-from paneldash.sources.tables import feed_text
-
-
-# Largest number of new files whose list is broadcast to the feed scan; a
-# longer list is joined by a shuffle. A checkpointed list carries no size
-# statistics, so the planner would not broadcast it on its own.
-FILES_BROADCAST_LIMIT = 1_000_000
-
-
-def _committed(spark: SparkSession, root: str) -> int | None:
-    return storage.latest_version(spark, f"{root}/merged_files")
-
-
-def merge_new_deliveries(spark: SparkSession, gdp_feed: DataFrame, feed_files: DataFrame,
-                         root: str) -> int | None:
-    """Merge the registered files not merged yet; return the committed version."""
-    ensure_checkpoint_dir(spark)
-    version = _committed(spark, root)
-    registered = ingest.manifest(feed_files).select("file_name", "received_at")
-    landed = gdp_feed.select("file_name").distinct().join(registered, "file_name")
-    if version is None:
-        new_files = landed
-    else:
-        done = storage.read_version(spark, f"{root}/merged_files", version)
-        new_files = landed.join(done, "file_name", "left_anti")
-    new_files = new_files.checkpoint()
-    n_new = new_files.count()
-    if n_new == 0:
-        return version
-    if n_new <= FILES_BROADCAST_LIMIT:
-        new_files = F.broadcast(new_files)
-    lines = gdp_feed.join(new_files.select("file_name"), "file_name", "left_semi")
-    # The new lines are parsed once and kept (spilling to disk as needed)
-    # for both outputs; a lost executor's share is recomputed from the scan.
-    parsed = ingest.parse_lines(feed_text(lines)).persist(StorageLevel.MEMORY_AND_DISK)
-    target = 0 if version is None else version + 1
-    storage.write_version(parsed.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "year_text", "value_text", "reason"),
-        f"{root}/quarantine", target)
-    clean = parsed.where(F.col("reason").isNull()).select(*ingest.CLEAN_COLS)
-    rows = clean.join(new_files, "file_name")
-    current = None if version is None else storage.read_version(spark, f"{root}/panel", version)
-    merged, _, _ = ingest.upsert_panel(current, rows)
-    storage.write_version(merged.select(*ingest.PANEL_COLS), f"{root}/panel", target, ("period",))
-    files = new_files.select("file_name")
-    if version is not None:
-        files = storage.read_version(spark, f"{root}/merged_files", version).unionByName(files)
-    storage.write_version(files.distinct(), f"{root}/merged_files", target)
-    parsed.unpersist()
-    return target
-
-
-def stored_panel(spark: SparkSession, root: str) -> DataFrame:
-    """The panel of the latest committed version (empty before the first merge)."""
-    version = _committed(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"no committed panel under {root}")
-    return storage.read_version(spark, f"{root}/panel", version).select(*ingest.PANEL_COLS)
 
 
-def stored_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected lines of every committed version."""
-    version = _committed(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"no committed panel under {root}")
-    parts = [storage.read_version(spark, f"{root}/quarantine", v)
-             for v in storage.committed_versions(spark, f"{root}/quarantine")
-             if version is not None and v <= version]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("file_name", "line_no", "year_text", "value_text", "reason")
+def input_state(spark: SparkSession, paths: list[str]) -> str:
+    """Fingerprint of the files below ``paths``. Lists them; reads no content."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+             .select(F.xxhash64("path", "length", "modificationTime").alias("file")))
+    count, total = files.agg(F.count(F.lit(1)), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+    return f"{count}_{total or 0}".replace("-", "m")
+
+
+def _published(spark: SparkSession, root: str, state: str) -> str | None:
+    """Folder of a finished build of ``state``, if there is one."""
+    builds = [name.rpartition(".")[2] for name in storage.list_children(spark, f"{root}/commits")
+              if name.rpartition(".")[0] == state
+              and storage.path_exists(spark, f"{root}/commits/{name}/_SUCCESS")]
+    return f"{root}/builds/{min(builds)}" if builds else None
+
+
+def current_panel(spark: SparkSession, gdp_feed: DataFrame, feed_files: DataFrame, state: str,
+                  root: str) -> DataFrame:
+    """The panel of all registered deliveries, partitioned by period.
+
+    Built and stored first when ``root`` has none for this ``state``.
+    """
+    panel = ingest.build_panel(gdp_feed, feed_files)
+    folder = _published(spark, root, state)
+    if folder is None:
+        build = uuid.uuid4().hex
+        storage.write_table(panel.repartition("period"), f"{root}/builds/{build}", ("period",))
+        storage.write_table(spark.range(1), f"{root}/commits/{state}.{build}")
+        folder = _published(spark, root, state)
+    return spark.read.schema(panel.schema).parquet(folder).select(*ingest.PANEL_COLS)

@@ -19,7 +19,7 @@ def export_csv(df: DataFrame, path: str, headers: Sequence[str] | None = None,
     out = df.toDF(*headers) if headers else df
     (out.write.mode("overwrite").option("header", True).option("sep", sep)
      .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(path))
+     .option("ignoreTrailingWhiteSpace", False).option("escape", '"').csv(path))
 
 
 def read_exported(spark: SparkSession, path: str, schema: T.StructType,
@@ -28,5 +28,5 @@ def read_exported(spark: SparkSession, path: str, schema: T.StructType,
     headers are matched by position and renamed to the schema's names)."""
     raw = (spark.read.option("header", True).option("sep", sep).option("enforceSchema", True)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .schema(schema).csv(path))
+           .option("escape", '"').option("multiLine", True).schema(schema).csv(path))
     return raw.select(*[F.col(f.name) for f in schema.fields])

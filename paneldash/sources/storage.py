@@ -26,7 +26,9 @@ def warehouse_for(spark: SparkSession, tables_dir: str) -> str:
     Lives under the session setting ``paneldash.warehouse`` when given, else
     under ``<spark.checkpoint.dir>/paneldash``.
     """
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    # A path with a scheme is absolute already.
+    place = tables_dir.rstrip("/") if ":/" in tables_dir else os.path.abspath(tables_dir)
+    key = hashlib.sha1(place.encode()).hexdigest()[:12]
     name = os.path.basename(os.path.normpath(tables_dir)) or "tables"
     root = spark.conf.get(WAREHOUSE_CONF, None) or f"{storage_root(spark)}/paneldash"
     return f"{root.rstrip('/')}/{name}-{key}"

@@ -32,19 +32,6 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it arrives in fewer partitions.
-
-    Per-line parsing is CPU-bound; a few large files or row groups would run
-    it in only a handful of tasks. The check is made when the plan is built
-    (no job runs); an input that already has enough splits is left as is.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def feed_text(gdp_feed: DataFrame, distinct: bool = True) -> DataFrame:
     """Delivered lines under the fixed text schema, with missing markers as NULL.
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import os
 import random
+from datetime import datetime
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -184,7 +186,8 @@ def test_landed_files_numbered_across_splits(spark, tmp_path):
 
 def test_export_round_trip(spark, tmp_path):
     from paneldash.jobs import EXPORT_SCHEMA
-    rows = [("Côte ", None, "High income", 1990, "$1 250"), (" Lead", "R", None, 2019, "$905")]
+    rows = [("Côte ", None, "High income", 1990, "$1 250"), (" Lead", "R", None, 2019, "$905"),
+            ('Two\nlines, "quoted" \\', "R\\", "a\\\"b", 2000, "$1")]
     df = spark.createDataFrame(rows, EXPORT_SCHEMA)
     out = str(tmp_path / "export")
     export_csv(df, out, ("Pays", "Région", "Groupe de revenu", "Année", "PIB (USD)"))
@@ -195,18 +198,60 @@ def test_export_round_trip(spark, tmp_path):
         "Pays,Région,Groupe de revenu,Année,PIB (USD)"
 
 
-def test_incremental_merge_equals_full_merge(spark, tables_root, tmp_path):
-    from paneldash.plans import deliveries
+LINES = "file_name string, line_no int, country_name string, country_code string, region string, " \
+        "income_group string, year string, value string"
+FILES = "file_name string, received_at timestamp, sender string, declared_rows int"
+
+
+def _deliver(spark, folder, lines, registered):
+    """Store made-up deliveries as the input tables of a folder."""
+    rows = [(f, n, "Alpha" + f, "A", "North", "High income", "1990", value) for f, n, value in lines]
+    files = [(f, datetime(2023, 1, 1 + i), "office", 1) for i, f in enumerate(registered)]
+    for name, data, schema in (("gdp_feed", rows, LINES), ("feed_files", files, FILES)):
+        spark.createDataFrame(data, schema).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+
+def test_stored_panel_follows_its_inputs(spark, tmp_path):
+    d, warehouse = str(tmp_path / "tables"), str(tmp_path / "warehouse")
+
+    def values():
+        panel = jobs.merge_deliveries(spark, d, warehouse)
+        want = ingest.build_panel(load_table(spark, d, "gdp_feed"), load_table(spark, d, "feed_files"))
+        assert panel.exceptAll(want).count() == 0 and want.exceptAll(panel).count() == 0
+        return sorted(r.value for r in panel.collect())
+
+    _deliver(spark, d, [("a", 2, "no number")], ["a"])
+    assert values() == []  # a delivery without a usable line
+    _deliver(spark, d, [("a", 3, "1"), ("b", 2, "2")], [])
+    assert values() == [1.0]  # late lines of a known file
+    _deliver(spark, d, [], ["b"])
+    assert values() == [1.0, 2.0]  # a file registered late
+    builds = sorted(os.listdir(f"{warehouse}/deliveries/builds"))
+    assert values() == [1.0, 2.0] and sorted(os.listdir(f"{warehouse}/deliveries/builds")) == builds
+
+
+def test_unpublished_build_is_done_again(spark, tmp_path, monkeypatch):
     from paneldash.sources import storage
-    d = _folder(tables_root, "odd")
-    feed = load_table(spark, d, "gdp_feed")
-    files = load_table(spark, d, "feed_files")
-    root = str(tmp_path / "deliveries")
-    early = feed.where(F.col("file_name") < "landing/2023/07")
-    assert deliveries.merge_new_deliveries(spark, early, files, root) == 0
-    assert deliveries.merge_new_deliveries(spark, feed, files, root) == 1
-    assert deliveries.merge_new_deliveries(spark, feed, files, root) == 1
-    got = deliveries.stored_panel(spark, root)
-    want = ingest.build_panel(feed, files)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert storage.committed_versions(spark, root + "/merged_files") == [0, 1]
+    d, warehouse = str(tmp_path / "tables"), str(tmp_path / "warehouse")
+    _deliver(spark, d, [("a", 2, "5")], ["a"])
+    write = storage.write_table
+
+    def stopped(df, path, *rest):
+        if "/commits/" in path:
+            raise RuntimeError("stopped")
+        write(df, path, *rest)
+
+    monkeypatch.setattr(storage, "write_table", stopped)
+    with pytest.raises(RuntimeError):
+        jobs.merge_deliveries(spark, d, warehouse)
+    monkeypatch.undo()
+    _deliver(spark, d, [("b", 2, "6")], ["b"])
+    assert sorted(r.value for r in jobs.merge_deliveries(spark, d, warehouse).collect()) == [5.0, 6.0]
+
+
+def test_totals_take_very_large_and_small_values(spark):
+    from paneldash.plans.dashboard import segment_totals
+    panel = spark.createDataFrame([("A", "a", 1990, "High", 1e35), ("B", "b", 1991, "High", 1e-7)],
+                                  "entity_code string, entity_name string, period int, segment string, value double")
+    codes = spark.createDataFrame([("excluded", "WLD", 1)], "list_name string, code string, position int")
+    assert {r.period: r.value for r in segment_totals(panel, codes).collect()} == {1990: 1e35, 1991: 1e-7}
