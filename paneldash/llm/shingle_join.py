@@ -115,6 +115,9 @@ def _describe(docs: DataFrame, width: int, percent: int, with_keys: bool) -> Dat
 def _common_keys(classes: DataFrame, percent: int) -> DataFrame:
     """Fragments by which classes must be compared, as ``key``, ``id`` and ``size``.
 
+    ``central`` is higher the more classes share a class's fragments, as they do
+    with a text that others were copied from.
+
     A linked pair shares a certain number of fragments, so one of them is left
     even if each class drops its most frequent ones, up to one less than that
     number. What is common to very many documents thus brings no pairs together.
@@ -128,7 +131,8 @@ def _common_keys(classes: DataFrame, percent: int) -> DataFrame:
     of_key = F.col("level") + F.when(F.col("level") % 2 == F.col("odd"), 0).otherwise(1)
     return (seen.withColumn("rank", F.row_number().over(frequent))
             .where(F.col("rank") >= F.element_at(shared, (of_key + 1).cast("int")))
-            .select("key", "id", "size"))
+            .withColumn("central", F.sum("classes").over(Window.partitionBy("id")))
+            .select("key", "id", "size", "central"))
 
 
 def _fragments(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
@@ -173,8 +177,8 @@ def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
 def _components(keys: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Components of classes that share keys, as ``vertex`` and ``component``.
 
-    In each round every key's classes are compared with a few of them, drawn
-    anew, unless both are in one component already. Once a round links nothing, the
+    In each round every key's classes are compared with the most central one and
+    a few others, drawn anew, unless both are in one component already. Once a round links nothing, the
     pairs that are still apart are compared directly.
     """
     fragments = _store(_fragments(docs, keys.select("id").distinct(), width), "fragments")
@@ -186,12 +190,13 @@ def _components(keys: DataFrame, docs: DataFrame, width: int, percent: int) -> D
         else:
             members = (keys.join(labels.withColumnRenamed("vertex", "id"), "id", "left")
                        .withColumn("component", F.coalesce("component", "id")))
-        drawn = [F.min(F.struct(F.xxhash64("id", F.lit(number * HUBS + i)), F.col("id").alias("id"),
+        drawn = [F.min(F.struct(F.xxhash64("id", F.lit(number * HUBS + i)) if i else -F.col("central"),
+                                F.col("id").alias("id"),
                                 F.col("size").alias("size"), F.col("component").alias("component")))
                  for i in range(HUBS)]
         apart = (members.groupBy("key")
                  .agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                      F.array_distinct(F.array(*drawn)).alias("hubs"))
+                      F.array(*drawn).alias("hubs"))
                  .where(F.col("least") != F.col("most")).select("key", "hubs"))
         pairs = (members.join(apart, "key").withColumn("hub", F.explode("hubs"))
                  .where(F.col("component") != F.col("hub.component"))
