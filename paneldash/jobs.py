@@ -274,17 +274,23 @@ def request_detail_page(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Stand-in panel from the order tables --------------------------------------
 
+def _order_tables(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    return [_t(spark, tables_dir, n) for n in ("orders", "customer", "nation", "region")]
+
+
 def order_value_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return order_panel.build_order_panel(*[_t(spark, tables_dir, n) for n in
-                                           ("orders", "customer", "nation", "region")])
+    return order_panel.build_order_panel(*_order_tables(spark, tables_dir))
 
 
-def order_top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return order_panel.order_top_entities(order_value_panel(spark, tables_dir))
+def order_top_customers(spark: SparkSession, tables_dir: str,
+                        period: int = presets.ORDER_PANEL_TOP_PERIOD) -> DataFrame:
+    return order_panel.order_top_entities(
+        order_panel.customer_rows(*_order_tables(spark, tables_dir), start=period, end=period))
 
 
 def order_segment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return order_panel.order_segment_totals(order_value_panel(spark, tables_dir))
+    return order_panel.order_segment_totals(
+        order_panel.customer_rows(*_order_tables(spark, tables_dir)))
 
 
 # Analytics ----------------------------------------------------------------
@@ -369,3 +375,7 @@ def entity_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def entity_name_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.entity_name_reconciliation(panel(spark, tables_dir), _codes(spark, tables_dir))
+
+
+def name_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.name_key_collisions(panel(spark, tables_dir), _codes(spark, tables_dir))

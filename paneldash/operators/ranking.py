@@ -13,10 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on the rows of the per-partition offset table that may be
-# broadcast; larger tables are joined by a shuffle instead.
-OFFSETS_BROADCAST_LIMIT = 2_000_000
-
 
 def detail_order() -> list[Column]:
     """Report order within a year: value descending, then name, then code,
@@ -49,7 +45,7 @@ def top_overall(df: DataFrame, order: Sequence[Column], n: int,
 
 def number_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                   name: str = "position") -> DataFrame:
-    """Number every row of each group from 1 in ``order`` (ties broken by the
+    """Number every row of each group from 1 (a long) in ``order`` (ties broken by the
     order columns, which should form a unique key within the group).
 
     Plan: range-partition on (group, order) so one group spreads over many
@@ -75,13 +71,11 @@ def number_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Colu
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     offsets = offsets.select(*[F.col(g).alias(f"_g_{g}") for g in group_cols],
                              F.col("_part").alias("_g_part"), "_offset", "_first")
-    if counts.count() <= OFFSETS_BROADCAST_LIMIT:
-        offsets = F.broadcast(offsets)
     cond = F.col("_part") == F.col("_g_part")
     for g in group_cols:
         cond = cond & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
     numbered = tagged.join(offsets, cond).withColumn(
-        name, (F.col("_offset") + F.col("_rowid") - F.col("_first") + 1).cast("int"))
+        name, F.col("_offset") + F.col("_rowid") - F.col("_first") + 1)
     return numbered.drop("_part", "_rowid", "_g_part", "_offset", "_first",
                          *[f"_g_{g}" for g in group_cols])
 

@@ -1,7 +1,7 @@
-"""Approximate aggregates for very large panels: quantiles and distinct counts.
+"""Approximate quantiles for very large panels.
 
-Both are mergeable sketches, so each task summarises its rows and only the
-summaries are shuffled, however many rows one group holds.
+They come from mergeable sketches, so each task summarises its rows and only
+the summaries are shuffled, however many rows one group holds.
 """
 
 from __future__ import annotations
@@ -24,24 +24,3 @@ def approx_quantiles(df: DataFrame, group_cols: Sequence[str], value: str,
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     zipped = F.arrays_zip(qs.alias("quantile"), F.col("_q").alias("value"))
     return agg.select(*group_cols, F.inline(zipped))
-
-
-def approx_distinct(df: DataFrame, group_cols: Sequence[str], key_cols: Sequence[str],
-                    rsd: float = 0.01, exact_up_to: int = 100) -> DataFrame:
-    """Estimated distinct keys per group (HyperLogLog++), exact for small groups.
-
-    Groups whose estimate is at most twice ``exact_up_to`` are recounted
-    exactly over their own rows, so a group with ``exact_up_to`` distinct keys
-    or fewer always gets its exact figure; the recount only touches small
-    groups.
-    """
-    key = F.struct(*[F.col(c) for c in key_cols])
-    est = df.groupBy(*group_cols).agg(
-        F.approx_count_distinct(key, rsd).alias("_est"))
-    small = est.where(F.col("_est") <= 2 * exact_up_to).select(*group_cols)
-    exact = (df.join(small, list(group_cols), "left_semi")
-             .select(*group_cols, *key_cols).distinct()
-             .groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_exact")))
-    out = est.join(exact, list(group_cols), "left")
-    return out.select(*group_cols,
-                      F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias("estimate"))

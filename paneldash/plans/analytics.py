@@ -8,8 +8,13 @@ number of years.
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from paneldash import presets
 from paneldash.functions.growth import growth_pct, growth_rate, trend_class
@@ -18,7 +23,7 @@ from paneldash.operators.filters import code_list, keep_members, leaves
 from paneldash.operators.graph import bipartite_components
 from paneldash.operators.ranking import detail_order, top_overall, top_per_group
 from paneldash.operators.series import SERIES, ordered_pairs, with_previous
-from paneldash.operators.sketches import approx_distinct, approx_quantiles
+from paneldash.operators.sketches import approx_quantiles
 
 
 def gap_report(growth_rows: DataFrame) -> DataFrame:
@@ -218,8 +223,9 @@ def approx_value_quantiles(detail: DataFrame) -> DataFrame:
 
 
 def approx_distinct_entities(panel: DataFrame, code_lists: DataFrame) -> DataFrame:
-    """Approximate distinct leaf series per year, exact for small years."""
-    return approx_distinct(leaves(panel, code_lists), ["period"], list(SERIES))
+    """Leaf series per year. The panel holds one row per series and year, so a
+    count of rows is cheaper than a sketch, and exact."""
+    return leaves(panel, code_lists).groupBy("period").agg(F.count(F.lit(1)).alias("estimate"))
 
 
 def entity_identity_clusters(panel: DataFrame) -> DataFrame:
@@ -244,53 +250,65 @@ def entity_identity_clusters(panel: DataFrame) -> DataFrame:
                       .alias("cluster_size"))
 
 
-# Long-form prefixes of official names, matched case-insensitively after
-# accents are removed.
-LONG_FORM_PATTERN = (r"^(republic|kingdom|principality|free state|federated states|"
-                     r"state|commonwealth|united republic|democratic republic) of ")
-
-
-
-def _accent_table(first: int = 0x00C0, last: int = 0x024F) -> tuple[str, str]:
-    """Latin letters with diacritics and their base letters, derived from the
-    Unicode decomposition of each code point in the range."""
-    import unicodedata
-
-    src, dst = [], []
-    for cp in range(first, last + 1):
-        ch = chr(cp)
-        base = unicodedata.normalize("NFKD", ch)[:1]
-        if base and base != ch and base.isascii() and base.isalpha():
-            src.append(ch)
-            dst.append(base)
-    return "".join(src), "".join(dst)
+#: Beginnings of official long forms, removed from a name as long as one is there.
+LONG_FORMS = ("the", "republic of", "kingdom of", "principality of", "free state of",
+              "federated states of")
 
 
-_ACCENTED, _BASES = _accent_table()
+@F.pandas_udf(StringType())
+def match_key(names: pd.Series) -> pd.Series:
+    """Key under which spellings of one name meet: no accents, lower case,
+    single spaces, no long form in front."""
+    opening = re.compile(f"^(?:(?:{'|'.join(LONG_FORMS)}) )+")
 
+    def key(name: str | None) -> str | None:
+        if name is None:
+            return None
+        letters = "".join(c for c in unicodedata.normalize("NFD", name)
+                          if not unicodedata.category(c).startswith("M"))
+        return opening.sub("", " ".join(letters.lower().split()))
 
-def name_key(c) -> F.Column:
-    """Matching key of a name: accents removed, lower case, white space
-    collapsed and trimmed, long-form prefix dropped."""
-    folded = F.lower(F.translate(c, _ACCENTED, _BASES))
-    squeezed = F.trim(F.regexp_replace(folded, r"(?U)\s+", " "))
-    return F.regexp_replace(squeezed, LONG_FORM_PATTERN, "")
+    return names.map(key)
 
 
 def entity_name_reconciliation(panel: DataFrame, code_lists: DataFrame) -> DataFrame:
-    """Map each leaf name spelling to one canonical name per matching key.
+    """Map each leaf name spelling to one canonical name.
 
-    The canonical name of a key is its spelling with the most panel rows,
-    ties to the smallest in byte order; ``variants`` counts the spellings
-    merged into the key.
+    Spellings are merged when they share a matching key and the code they
+    carry most often, so economies with a common short name stay apart. A
+    spelling without codes joins its key's only code, if there is just one.
+    The canonical name is the spelling with the most panel rows, ties to the
+    smallest in byte order; ``variants`` counts the spellings merged.
     """
-    names = (leaves(panel, code_lists).where(F.col("entity_name").isNotNull())
-             .groupBy("entity_name").agg(F.count(F.lit(1)).alias("rows")))
-    keyed = names.withColumn("name_key", name_key(F.col("entity_name")))
-    best = keyed.groupBy("name_key").agg(
-        F.min(F.struct((-F.col("rows")).alias("_r"), F.col("entity_name").alias("_n"))).alias("_best"),
+    coded = (leaves(panel, code_lists).where(F.col("entity_name").isNotNull())
+             .groupBy("entity_name", "entity_code").agg(F.count(F.lit(1)).alias("rows")))
+    main = F.min(F.when(F.col("entity_code").isNotNull(), F.struct(-F.col("rows"), "entity_code")))
+    names = (coded.groupBy("entity_name").agg(main["entity_code"].alias("own_code"),
+                                              F.sum("rows").alias("rows"))
+             .withColumn("name_key", match_key("entity_name")))
+    codes = names.groupBy("name_key").agg(F.min("own_code").alias("_least"),
+                                          F.max("own_code").alias("_most"))
+    keyed = names.join(codes, "name_key").withColumn("entity_code", F.coalesce(
+        "own_code", F.when(F.col("_least") == F.col("_most"), F.col("_least")), F.lit("")))
+    best = keyed.groupBy("name_key", "entity_code").agg(
+        F.min(F.struct(-F.col("rows"), "entity_name"))["entity_name"].alias("canonical_name"),
         F.count(F.lit(1)).alias("variants"))
-    out = keyed.join(best, "name_key")
-    return out.select("entity_name", "name_key",
-                      F.col("_best._n").alias("canonical_name"),
-                      "variants", "rows")
+    return keyed.join(best, ["name_key", "entity_code"]).select(
+        "entity_name", "name_key", F.nullif("entity_code", F.lit("")).alias("entity_code"),
+        "canonical_name", "variants", "rows")
+
+
+def name_key_collisions(panel: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """Names whose matching key occurs with two or more codes, for review:
+    spelling variants, or distinct economies that share a short name."""
+    named = leaves(panel, code_lists).where(F.col("entity_name").isNotNull()
+                                            & F.col("entity_code").isNotNull())
+    keyed = (named.groupBy("entity_name", "entity_code")
+             .agg(F.count(F.lit(1)).alias("rows"), F.min("period").alias("first_period"),
+                  F.max("period").alias("last_period"))
+             .withColumn("match_key", match_key("entity_name")))
+    shared = (keyed.groupBy("match_key")
+              .agg(F.min("entity_code").alias("_least"), F.max("entity_code").alias("_most"))
+              .where(F.col("_least") != F.col("_most")).select("match_key"))
+    return keyed.join(shared, "match_key").select(
+        "match_key", "entity_name", "entity_code", "rows", "first_period", "last_period")

@@ -40,7 +40,7 @@ def segment_choices(panel: DataFrame, code_lists: DataFrame) -> DataFrame:
     segs = (leaves(panel, code_lists).where(F.col("segment").isNotNull())
             .select("segment").distinct())
     out = number_within(segs, [], [F.col("segment").asc()])
-    return out.select("position", "segment")
+    return out.select(F.col("position").cast("int").alias("position"), "segment")
 
 
 def country_choices(panel: DataFrame, code_lists: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def country_choices(panel: DataFrame, code_lists: DataFrame) -> DataFrame:
     names = (leaves(panel, code_lists).where(F.col("entity_name").isNotNull())
              .select("entity_name").distinct())
     out = number_within(names, [], [F.col("entity_name").asc()])
-    return out.select("position", "entity_name")
+    return out.select(F.col("position").cast("int").alias("position"), "entity_name")
 
 
 def _regional_rows(panel: DataFrame, code_lists: DataFrame) -> DataFrame:
@@ -73,7 +73,8 @@ def regional_growth(panel: DataFrame, code_lists: DataFrame,
     kept = per_label.where((F.col("start_value") > 0) & (F.col("end_value") > 0))
     kept = kept.withColumn("growth_pct", growth_pct(F.col("start_value"), F.col("end_value")))
     ranked = number_within(kept, [], [F.col("growth_pct").desc(), F.col("region_label").asc()])
-    return ranked.select("position", "region_label", "start_value", "end_value", "growth_pct")
+    return ranked.select(F.col("position").cast("int").alias("position"), "region_label",
+                         "start_value", "end_value", "growth_pct")
 
 
 def world_kpi(world: DataFrame) -> DataFrame:
@@ -143,7 +144,8 @@ def detail_rows(panel: DataFrame, code_lists: DataFrame) -> DataFrame:
 def detail_table(panel: DataFrame, code_lists: DataFrame) -> DataFrame:
     """The report table: every grouped leaf, numbered within its year by value."""
     ranked = number_within(detail_rows(panel, code_lists), ["period"], detail_order())
-    return ranked.select("period", "position", "entity_name", "entity_code", "region",
+    return ranked.select("period", F.col("position").cast("int").alias("position"),
+                         "entity_name", "entity_code", "region",
                          "segment", "value", "value_label")
 
 

@@ -28,10 +28,6 @@ CLEAN_COLS = ("file_name", "line_no", "entity_name", "entity_code", "region", "s
               "period", "value")
 REASONS = ("bad_year", "bad_value", "not_positive", "out_of_range")
 
-# Most rows one entity key may hold for its revisions to be ordered inside a
-# single task; larger keys are numbered across tasks.
-REVISION_WINDOW_LIMIT = 1_000_000
-
 
 def parse_lines(text: DataFrame, start: int = presets.START_PERIOD,
                 end: int = presets.END_PERIOD) -> DataFrame:
@@ -182,36 +178,25 @@ def sender_quality(feed_files: DataFrame, quality: DataFrame) -> DataFrame:
     return agg.withColumn("reject_share", share)
 
 
-def revision_report(clean: DataFrame, feed_files: DataFrame,
-                    window_limit: int = REVISION_WINDOW_LIMIT) -> DataFrame:
+def revision_report(clean: DataFrame, feed_files: DataFrame) -> DataFrame:
     """Each registered clean row that replaced an earlier row of its entity key,
     with the old and new value and the change in percent.
 
-    A key such as the world total of one year recurs in every file. The
-    largest key is measured first: up to ``window_limit`` rows per key, each
-    key is ordered inside one task by a window; beyond it, rows are numbered
-    within their key by the distributed ``number_within`` and each row meets
-    its predecessor through an equi-join on (key, number).
+    A key such as the world total of one year recurs in every file, so rows are
+    numbered within their key across tasks, and each row meets its predecessor
+    through an equi-join on key and number.
     """
     rows = registered_rows(clean, feed_files).select(
         *ENTITY_KEY, "file_name", "line_no", "received_at", "value")
-    order = [F.col(c).asc() for c in WIN_ORDER]
-    largest = rows.groupBy(*ENTITY_KEY).count().agg(F.max("count")).first()[0] or 0
-    if largest <= window_limit:
-        w = Window.partitionBy(*ENTITY_KEY).orderBy(*order)
-        paired = (rows.withColumn("old_value", F.lag("value").over(w))
-                  .withColumn("old_file_name", F.lag("file_name").over(w))
-                  .where(F.col("old_file_name").isNotNull()))
-    else:
-        numbered = number_within(rows, ENTITY_KEY, order, "_seq")
-        old = numbered.select(*[F.col(k).alias(f"_o_{k}") for k in ENTITY_KEY],
-                              (F.col("_seq") + 1).alias("_o_seq"),
-                              F.col("file_name").alias("old_file_name"),
-                              F.col("value").alias("old_value"))
-        cond = F.col("_seq") == F.col("_o_seq")
-        for k in ENTITY_KEY:
-            cond = cond & F.col(k).eqNullSafe(F.col(f"_o_{k}"))
-        paired = numbered.join(old, cond)
+    numbered = number_within(rows, ENTITY_KEY, [F.col(c).asc() for c in WIN_ORDER], "_seq")
+    old = numbered.select(*[F.col(k).alias(f"_o_{k}") for k in ENTITY_KEY],
+                          (F.col("_seq") + 1).alias("_o_seq"),
+                          F.col("file_name").alias("old_file_name"),
+                          F.col("value").alias("old_value"))
+    cond = F.col("_seq") == F.col("_o_seq")
+    for k in ENTITY_KEY:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_o_{k}"))
+    paired = numbered.join(old, cond)
     return paired.select(
         "entity_code", "entity_name", "period",
         F.col("file_name").alias("new_file_name"), F.col("line_no").alias("new_line_no"),

@@ -14,24 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paneldash import presets
-from paneldash.operators.filters import exclude_members
 from paneldash.operators.ranking import detail_order, top_overall
 from paneldash.functions.formats import dollars_trillions
 
 PANEL_COLS = ("entity_code", "entity_name", "region", "segment", "period", "value")
 
 
-def region_codes(n_regions: int = 5) -> list[str]:
-    """Codes of the regional rows, R0 to R<n-1>."""
-    return [f"R{i}" for i in range(n_regions)]
-
-
-def build_order_panel(orders: DataFrame, customer: DataFrame, nation: DataFrame,
-                      region: DataFrame, start: int = presets.ORDER_PANEL_START,
-                      end: int = presets.ORDER_PANEL_END) -> DataFrame:
-    """Yearly order value per customer, per region and in total."""
+def _customer_years(orders: DataFrame, customer: DataFrame, nation: DataFrame,
+                    region: DataFrame, start: int, end: int) -> DataFrame:
+    """Order value per customer and year, with the customer's region."""
     per_customer = (orders
-                    .where(F.col("o_orderdate").isNotNull())
+                    .where((F.col("o_orderdate") >= F.make_date(F.lit(start), F.lit(1), F.lit(1)))
+                           & (F.col("o_orderdate") < F.make_date(F.lit(end + 1), F.lit(1), F.lit(1))))
                     .select(F.col("o_custkey").alias("c_custkey"),
                             F.year("o_orderdate").cast("int").alias("period"),
                             F.col("o_totalprice").cast("decimal(18,2)").alias("price"))
@@ -42,7 +36,33 @@ def build_order_panel(orders: DataFrame, customer: DataFrame, nation: DataFrame,
                   "c_nationkey")
             .join(region.select(F.col("r_regionkey").alias("n_regionkey"), "r_name"),
                   "n_regionkey"))
-    rows = per_customer.join(dims, "c_custkey")
+    return per_customer.join(dims, "c_custkey")
+
+
+def _segment() -> F.Column:
+    no_segment = F.col("c_custkey") % presets.ORDER_PANEL_NO_SEGMENT_MOD == 0
+    return F.when(~no_segment, F.col("c_mktsegment"))
+
+
+def customer_rows(orders: DataFrame, customer: DataFrame, nation: DataFrame, region: DataFrame,
+                  start: int = presets.ORDER_PANEL_START,
+                  end: int = presets.ORDER_PANEL_END) -> DataFrame:
+    """The panel's customer rows that have a segment, without building the other levels."""
+    keys = ["period", "n_regionkey", "r_name", "c_custkey", "c_name", "c_mktsegment"]
+    rows = (_customer_years(orders, customer, nation, region, start, end)
+            .groupBy(*keys).agg(F.sum("price").alias("price")))
+    rows = rows.select(
+        F.concat(F.lit("C"), F.col("c_custkey").cast("string")).alias("entity_code"),
+        F.col("c_name").alias("entity_name"), F.col("r_name").alias("region"),
+        _segment().alias("segment"), "period", F.col("price").cast("double").alias("value"))
+    return rows.where(F.col("segment").isNotNull() & (F.col("value") > 0))
+
+
+def build_order_panel(orders: DataFrame, customer: DataFrame, nation: DataFrame,
+                      region: DataFrame, start: int = presets.ORDER_PANEL_START,
+                      end: int = presets.ORDER_PANEL_END) -> DataFrame:
+    """Yearly order value per customer, per region and in total."""
+    rows = _customer_years(orders, customer, nation, region, start, end)
     levels = (rows.groupingSets(
         [["period", "n_regionkey", "r_name", "c_custkey", "c_name", "c_mktsegment"],
          ["period", "n_regionkey", "r_name"],
@@ -54,7 +74,6 @@ def build_order_panel(orders: DataFrame, customer: DataFrame, nation: DataFrame,
                           (F.col("n_regionkey") % 3 + 1).cast("int"))
     is_customer = F.col("c_custkey").isNotNull() & (F.col("_level") == 0)
     is_region = F.col("c_custkey").isNull() & F.col("n_regionkey").isNotNull()
-    no_segment = F.col("c_custkey") % presets.ORDER_PANEL_NO_SEGMENT_MOD == 0
     out = levels.select(
         F.when(is_customer, F.concat(F.lit("C"), F.col("c_custkey").cast("string")))
          .when(is_region, F.concat(F.lit("R"), F.col("n_regionkey").cast("string")))
@@ -63,32 +82,22 @@ def build_order_panel(orders: DataFrame, customer: DataFrame, nation: DataFrame,
          .when(is_region, F.concat(F.col("r_name"), suffix))
          .otherwise(F.lit("World")).alias("entity_name"),
         F.when(is_customer, F.col("r_name")).alias("region"),
-        F.when(is_customer & ~no_segment, F.col("c_mktsegment")).alias("segment"),
+        F.when(is_customer, _segment()).alias("segment"),
         F.col("period"),
         F.col("price").cast("double").alias("value"))
-    return out.where(F.col("period").between(start, end) & (F.col("value") > 0))
-
-
-def order_leaves(panel: DataFrame, n_regions: int = 5) -> DataFrame:
-    """Customer rows with a segment: regional and total rows left out."""
-    excluded = region_codes(n_regions) + ["WLD"]
-    leaves = exclude_members(panel, "entity_code", excluded)
-    return leaves.where(F.col("segment").isNotNull())
+    return out.where(F.col("value") > 0)
 
 
-def order_top_entities(panel: DataFrame, period: int = presets.ORDER_PANEL_TOP_PERIOD,
-                       n: int = presets.TOP_N) -> DataFrame:
-    """The ``n`` largest customers of one year, labelled in trillions."""
-    year = order_leaves(panel).where(F.col("period") == period)
-    top = top_overall(year, detail_order(), n)
+def order_top_entities(customers: DataFrame, n: int = presets.TOP_N) -> DataFrame:
+    """The ``n`` largest of the given customer rows, labelled in trillions."""
+    top = top_overall(customers, detail_order(), n)
     return top.select("period", F.col("position").cast("int").alias("position"),
                       "entity_name", "entity_code", "value",
                       dollars_trillions(F.col("value")).alias("label"))
 
 
-def order_segment_totals(panel: DataFrame) -> DataFrame:
+def order_segment_totals(customers: DataFrame) -> DataFrame:
     """Yearly order value per market segment, summed exactly."""
-    leaves = order_leaves(panel)
-    return leaves.groupBy("period", "segment").agg(
+    return customers.groupBy("period", "segment").agg(
         F.sum(F.col("value").cast("decimal(38,2)")).cast("double").alias("value"),
         F.count(F.lit(1)).alias("entities"))

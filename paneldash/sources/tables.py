@@ -71,5 +71,5 @@ def read_landed_files(spark: SparkSession, path: str, sep: str = ";",
                    {"sep": sep, "mode": "PERMISSIVE"}).alias("_f"))
     if header:
         parsed = parsed.where(F.col("line_no") > 1)
-    return parsed.select("file_name", "line_no",
+    return parsed.select("file_name", F.col("line_no").cast("int").alias("line_no"),
                          *[F.col(f"_f.{src}").alias(src) for src, _ in FEED_FIELDS])

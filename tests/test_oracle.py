@@ -58,13 +58,3 @@ def test_automaton_matching_matches_sql(spark, tables_root, monkeypatch):
     folder = os.path.join(tables_root, "odd")
     expected = duckdb_result(oracle.QUERIES["request_match_counts"], folder)
     assert mismatches(jobs.request_match_counts(spark, folder), expected) == []
-
-
-def test_revisions_numbered_across_tasks_match_sql(spark, tables_root):
-    from paneldash.plans import ingest
-    from paneldash.sources.tables import load_table
-    folder = os.path.join(tables_root, "odd")
-    got = ingest.revision_report(ingest.clean_rows(load_table(spark, folder, "gdp_feed")),
-                                 load_table(spark, folder, "feed_files"), window_limit=0)
-    expected = duckdb_result(oracle.QUERIES["revision_report"], folder)
-    assert mismatches(got, expected) == []

@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from paneldash.operators.ranking import number_within
-from paneldash.operators.sketches import approx_distinct, approx_quantiles
+from paneldash.operators.sketches import approx_quantiles
 from paneldash.plans import analytics, dashboard, ingest
 from paneldash.sources.export import export_csv, read_exported
 from paneldash.sources.tables import load_table, read_landed_files
@@ -109,12 +109,41 @@ def test_approx_quantiles_within_error(spark):
         assert below <= (r.quantile + 0.01) * n and at_or_below >= (r.quantile - 0.01) * n
 
 
-def test_approx_distinct_exact_when_small(spark):
-    rows = [(1, f"k{i % 80}") for i in range(400)] + [(2, f"k{i}") for i in range(5000)]
-    df = spark.createDataFrame(rows, "period int, key string")
-    got = {r.period: r.estimate for r in approx_distinct(df, ["period"], ["key"]).collect()}
-    assert got[1] == 80
-    assert abs(got[2] - 5000) <= 250
+def test_entities_per_year_are_exact(spark, tables_root):
+    d = _folder(tables_root, "odd")
+    excluded = {r.code for r in spark.read.parquet(f"{d}/code_lists.parquet").collect()
+                if r.list_name == "excluded"}
+    series = {}
+    for r in jobs.panel(spark, d).collect():
+        if r.entity_code not in excluded:
+            series.setdefault(r.period, set()).add((r.entity_code, r.entity_name))
+    got = {r.period: r.estimate for r in jobs.approx_distinct_entities(spark, d).collect()}
+    assert got == {year: len(keys) for year, keys in series.items()}
+
+
+def _named_panel(spark):
+    rows = [("Principality of Anel", "AAA", 2000), ("Principality of Anel", "AAA", 2001),
+            ("Free State of Anel", "BBB", 2000), ("Luka", "LUK", 2000), ("Luka ", None, 2001),
+            ("LU\u0301KA", "LUK", 2002), ("L\u00faka", "LUK", 2003), ("World", "WLD", 2000),
+            ("the World", "XXX", 2000), (None, "AAA", 2002), ("The  Anel", "BBB", 2005)]
+    return (spark.createDataFrame(rows, "entity_name string, entity_code string, period int"),
+            spark.createDataFrame([("excluded", "WLD")], "list_name string, code string"))
+
+
+def test_spellings_merge_only_within_one_economy(spark):
+    got = {r.entity_name: r.canonical_name
+           for r in analytics.entity_name_reconciliation(*_named_panel(spark)).collect()}
+    assert got["Principality of Anel"] == "Principality of Anel"
+    assert got["Free State of Anel"] == got["The  Anel"] == "Free State of Anel"
+    assert len({got[n] for n in ("Luka", "Luka ", "LU\u0301KA", "L\u00faka")}) == 1
+    assert "World" not in got and len(got) == 8
+
+
+def test_keys_shared_by_several_codes_are_listed(spark):
+    got = sorted(map(tuple, analytics.name_key_collisions(*_named_panel(spark)).collect()))
+    assert got == [("anel", "Free State of Anel", "BBB", 1, 2000, 2000),
+                   ("anel", "Principality of Anel", "AAA", 2, 2000, 2001),
+                   ("anel", "The  Anel", "BBB", 1, 2005, 2005)]
 
 
 def test_identity_clusters_match_union_find(spark, tables_root):
