@@ -174,6 +174,22 @@ def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _reachable(members: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+    """Add ``common``, how many shingles of a class any other class has as well.
+
+    No overlap exceeds it, so two edited copies of one text need no comparison
+    if either has too many shingles of its own. Classes with too many of them to
+    link with anything are left out.
+    """
+    held = (fragments.join(members.select("id").distinct(), "id", "left_semi")
+            .select("id", F.explode("part").alias("shingle"))
+            .groupBy("shingle").agg(F.count(F.lit(1)).alias("classes"), F.min("id").alias("id")))
+    own = held.where(F.col("classes") == 1).groupBy("id").agg(F.count(F.lit(1)).alias("own"))
+    return (members.join(own, "id", "left")
+            .withColumn("common", F.col("size") - F.coalesce("own", F.lit(0))).drop("own")
+            .where(100 * F.col("common") >= percent * F.col("size")))
+
+
 def _components(keys: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Components of classes that share keys, as ``vertex`` and ``component``.
 
@@ -208,12 +224,16 @@ def _components(keys: DataFrame, docs: DataFrame, width: int, percent: int) -> D
         found = _store(_linked(pairs, fragments, percent), "links")
         searching = found.count() > 0
         if not searching:
-            open_keys = members.join(apart.select("key"), "key", "left_semi")
-            one, other = (open_keys.select("key", F.col("id").alias(x), F.col("size").alias(f"size_{x}"),
-                                           F.col("component").alias(f"component_{x}")) for x in "ab")
-            pairs = (one.join(other, "key").where((F.col("a") < F.col("b"))
-                                                  & (F.col("component_a") != F.col("component_b")))
-                     .select("a", "b", "size_a", "size_b").distinct())
+            near = _reachable(members.join(apart.select("key"), "key", "left_semi"), fragments, percent)
+            one, other = (near.select("key", *[F.col(c).alias(f"{c}_{x}")
+                                               for c in ("id", "size", "common", "component")]) for x in "ab")
+            pairs = (one.join(other, "key")
+                     .where((F.col("id_a") < F.col("id_b"))
+                            & (F.col("component_a") != F.col("component_b"))
+                            & ((100 + percent) * F.least("common_a", "common_b")
+                               >= percent * (F.col("size_a") + F.col("size_b"))))
+                     .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "size_a", "size_b")
+                     .distinct())
             found = _store(_linked(pairs, fragments, percent), "links")
         links = found if links is None else links.unionAll(found)
         labels = component_labels(links)
