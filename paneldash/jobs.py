@@ -8,6 +8,8 @@ storage root and return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -151,8 +153,9 @@ def world_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.world_series(panel(spark, tables_dir), _codes(spark, tables_dir))
 
 
-def segment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.segment_totals(panel(spark, tables_dir), _codes(spark, tables_dir))
+def segment_totals(spark: SparkSession, tables_dir: str,
+                   segments: Sequence[str] | None = None) -> DataFrame:
+    return dashboard.segment_totals(panel(spark, tables_dir), _codes(spark, tables_dir), segments)
 
 
 def segment_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,8 +182,10 @@ def entity_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.entity_growth(panel(spark, tables_dir))
 
 
-def geo_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.geo_snapshot(panel(spark, tables_dir), _codes(spark, tables_dir))
+def geo_snapshot(spark: SparkSession, tables_dir: str, segments: Sequence[str] | None = None,
+                 period: int | None = None) -> DataFrame:
+    return dashboard.geo_snapshot(panel(spark, tables_dir), _codes(spark, tables_dir),
+                                  segments=segments, period=period)
 
 
 def map_scale_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,12 +196,16 @@ def milestone_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.milestone_series(spark, world_kpi(spark, tables_dir))
 
 
-def detail_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.detail_table(panel(spark, tables_dir), _codes(spark, tables_dir))
+def detail_table(spark: SparkSession, tables_dir: str, segments: Sequence[str] | None = None,
+                 period: int | None = None) -> DataFrame:
+    return dashboard.detail_table(panel(spark, tables_dir), _codes(spark, tables_dir),
+                                  segments=segments, period=period)
 
 
-def top_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.top_entities(panel(spark, tables_dir), _codes(spark, tables_dir))
+def top_entities(spark: SparkSession, tables_dir: str, segments: Sequence[str] | None = None,
+                 period: int | None = None) -> DataFrame:
+    return dashboard.top_entities(panel(spark, tables_dir), _codes(spark, tables_dir),
+                                  segments=segments, period=period)
 
 
 def top10_axis_order(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ whose code is NULL or not on the ``excluded`` list of ``code_lists``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +31,20 @@ def world_series(panel: DataFrame, code_lists: DataFrame) -> DataFrame:
     return world.select("entity_name", "period", "value")
 
 
-def segment_totals(panel: DataFrame, code_lists: DataFrame) -> DataFrame:
+def grouped_leaves(panel: DataFrame, code_lists: DataFrame,
+                   segments: Sequence[str] | None = None,
+                   period: int | None = None) -> DataFrame:
+    """Leaves with an income group, of the chosen groups and year only if given."""
+    rows = leaves(panel, code_lists).where(F.col("segment").isNotNull())
+    if segments is not None:
+        rows = rows.where(F.col("segment").isin(list(segments)))
+    return rows if period is None else rows.where(F.col("period") == period)
+
+
+def segment_totals(panel: DataFrame, code_lists: DataFrame,
+                   segments: Sequence[str] | None = None) -> DataFrame:
     """Sum and count of leaves with an income group, per year and group."""
-    grouped = leaves(panel, code_lists).where(F.col("segment").isNotNull())
+    grouped = grouped_leaves(panel, code_lists, segments)
     return groupset_sum(grouped, ["period", "segment"])
 
 
@@ -97,10 +110,10 @@ def entity_growth(panel: DataFrame, start: int = presets.START_PERIOD,
             .withColumn("label", growth_card_label(F.col("growth_pct"))))
 
 
-def geo_snapshot(panel: DataFrame, code_lists: DataFrame) -> DataFrame:
+def geo_snapshot(panel: DataFrame, code_lists: DataFrame, segments: Sequence[str] | None = None,
+                 period: int | None = None) -> DataFrame:
     """Map rows: coded leaves with an income group, with log value and a label."""
-    rows = leaves(panel, code_lists).where(
-        F.col("entity_code").isNotNull() & F.col("segment").isNotNull())
+    rows = grouped_leaves(panel, code_lists, segments, period).where(F.col("entity_code").isNotNull())
     return rows.select("period", "entity_code", "entity_name", "segment", "value",
                        log_scale(F.col("value")).alias("log_value"),
                        dollars_billions(F.col("value")).alias("value_label"))
@@ -134,28 +147,32 @@ def milestone_series(spark: SparkSession, kpi: DataFrame, start: int = presets.S
                       "label")
 
 
-def detail_rows(panel: DataFrame, code_lists: DataFrame) -> DataFrame:
+def detail_rows(panel: DataFrame, code_lists: DataFrame, segments: Sequence[str] | None = None,
+                period: int | None = None) -> DataFrame:
     """Leaves with an income group, with the table's dollar label."""
-    rows = leaves(panel, code_lists).where(F.col("segment").isNotNull())
+    rows = grouped_leaves(panel, code_lists, segments, period)
     return rows.select("period", "entity_name", "entity_code", "region", "segment", "value",
                        dollars_units(F.col("value")).alias("value_label"))
 
 
-def detail_table(panel: DataFrame, code_lists: DataFrame) -> DataFrame:
-    """The report table: every grouped leaf, numbered within its year by value."""
-    ranked = number_within(detail_rows(panel, code_lists), ["period"], detail_order())
+def detail_table(panel: DataFrame, code_lists: DataFrame, segments: Sequence[str] | None = None,
+                 period: int | None = None) -> DataFrame:
+    """The report table: every grouped leaf, numbered within its year by value.
+    Positions count the chosen groups only."""
+    ranked = number_within(detail_rows(panel, code_lists, segments, period), ["period"], detail_order())
     return ranked.select("period", F.col("position").cast("int").alias("position"),
                          "entity_name", "entity_code", "region",
                          "segment", "value", "value_label")
 
 
-def top_entities(panel: DataFrame, code_lists: DataFrame, n: int = presets.TOP_N) -> DataFrame:
+def top_entities(panel: DataFrame, code_lists: DataFrame, n: int = presets.TOP_N,
+                 segments: Sequence[str] | None = None, period: int | None = None) -> DataFrame:
     """The first ``n`` report rows of every year, labelled in trillions.
 
     Same rows as the report positions 1..n, computed with a per-task top-k
     instead of numbering whole years.
     """
-    rows = detail_rows(panel, code_lists)
+    rows = detail_rows(panel, code_lists, segments, period)
     top = top_per_group(rows, ["period"], detail_order(), n)
     return top.select("period", F.col("position").cast("int").alias("position"),
                       "entity_name", "entity_code", "value",

@@ -97,6 +97,16 @@ def test_request_top10_law(spark, tables_root):
     assert got.exceptAll(top).count() == 0 and top.exceptAll(got).count() == 0
 
 
+def test_top_entities_of_chosen_groups(spark, tables_root):
+    d = _folder(tables_root, "odd")
+    groups = [r.segment for r in jobs.segment_choices(spark, d).collect()][:2]
+    rows = [r for r in jobs.detail_table(spark, d).orderBy("position").collect()
+            if r.segment in groups and r.period == 2010]
+    got = jobs.top_entities(spark, d, segments=groups, period=2010).orderBy("position").collect()
+    assert rows and [(r.position, r.entity_name, r.entity_code, r.value) for r in got] == [
+        (i, r.entity_name, r.entity_code, r.value) for i, r in enumerate(rows[:10], 1)]
+
+
 def test_approx_quantiles_within_error(spark):
     rnd = random.Random(3)
     vals = [(p, float(rnd.randint(1, 500))) for p in (1, 2) for _ in range(4000)]
