@@ -9,6 +9,7 @@ each is encoded once and remembered for a while.
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 from functools import cache
 
@@ -70,13 +71,17 @@ class _Pieces(dict[str, bytes]):
 class Encoder:
     """Encodes texts with the vocabulary of a byte-level BPE tokenizer file.
 
-    Special tokens in a text are ordinary text. Only vocabularies whose ids
-    follow the order of the merges are accepted.
+    Where a text spells one of the file's added tokens, it has that token's id,
+    and what stands before and after is encoded apart. Only vocabularies whose
+    ids follow the order of the merges are accepted, and only added tokens that
+    match anywhere and as they are written.
     """
 
     def __init__(self, vocabulary: str) -> None:
         model = json.loads(vocabulary)
-        special = {t["content"] for t in model["added_tokens"]}
+        special = {t["content"]: np.array([t["id"]], np.uint32) for t in model["added_tokens"]}
+        if any(t.get(k) for t in model["added_tokens"] for k in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("an added token depends on the text around it")
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in set(printable)]
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
@@ -88,9 +93,21 @@ class Encoder:
         ranks = {bytes(byte_of[c] for c in t): i for t, i in ids.items() if t not in special}
         self._known = _Pieces(tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=ranks,
                                                 special_tokens={}))
+        # Of tokens that begin at one place, the longest counts.
+        longest_first = sorted(special, key=len, reverse=True)
+        self._added = special
+        self._split = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split if special else None
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
+        parts = self._split(text) if self._split else [text]
+        if len(parts) == 1:
+            return self._encode_plain(text)
+        return np.concatenate([self._added[part] if number % 2 else self._encode_plain(part)
+                               for number, part in enumerate(parts)])
+
+    def _encode_plain(self, text: str) -> np.ndarray:
+        """Token ids of a text without added tokens."""
         points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         if not len(points):
             return np.empty(0, np.uint32)

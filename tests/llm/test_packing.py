@@ -13,13 +13,12 @@ from paneldash.llm.packing import Capacity, pack, plan_sequences, token_pieces
 
 ODD = ["", None, "a  b", "\n\nword  ", "it's 'tis ''s x's's 'll'll we'RE don't", "\tx \t y",
        "é١٢ ½x_y__z!!", "a b 　 c", "<|endoftext|>", " 's", " ", "'", "x\x1cy\x85z",
-       "日本 語😀😀 a", "\r\n \r\n", "o'l", "word " * 5000, "word " * 1023, "word " * 1022]
+       "one <|endoftext|> two<|endoftext|><|endoftext|>'s  <|endoftext|", "日本 語😀😀 a", "\r\n \r\n", "o'l", "word " * 5000, "word " * 1023, "word " * 1022]
 
 
 def test_pieces_and_places(spark, prose):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     texts = dict(enumerate(ODD + [prose(i, 5 + 40 * i) for i in range(40)]))
     df = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], "doc_id long, text string, length int")
     pieces = token_pieces(df, path, 1024, 2)
