@@ -56,3 +56,11 @@ def test_every_capacity_holds():
         sizes = [s for _, s in sorted(places)]
         assert [o for o, _ in sorted(places)] == np.cumsum([0] + sizes)[:-1].tolist()
         assert sum(sizes) <= 100 and len(sizes) <= 4 and sum(s * s for s in sizes) <= 10_000
+
+
+def test_each_capacity_alone_closes_a_sequence():
+    room = {"tokens": 100, "documents": 100, "attention": 10_000}
+    for least, sequences in (({}, 1), ({"tokens": 30}, 2), ({"documents": 2}, 3), ({"attention": 300}, 2)):
+        plan = plan_sequences({10: 6}, Capacity(**room | least))
+        used = {sequence + k for _, first, end, sequence, _ in plan for k in range(end - first)}
+        assert len(used) == sequences
