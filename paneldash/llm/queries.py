@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paneldash.llm import (context_mixing, hilbert_shards, packing, phrase_index, quality,
+from paneldash.llm import (context_mixing, hilbert_shards, packing, phrase_index, phrases, quality,
                            shingle_join, toxicity, url_rules, vector_links, warc)
 from paneldash.llm.labelled import fold_of, training_sample
 from paneldash.session import storage_root
@@ -148,3 +148,8 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of each document under a model of nine tenths of them."""
     return context_mixing.score_documents(_table(spark, tables_dir, "documents"),
                                           held_out=fold_of("doc_id", 10) == 0)
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.top_phrases(_table(spark, tables_dir, "documents"))

@@ -74,7 +74,7 @@ def word_spans(data: np.ndarray, word_byte: np.ndarray) -> tuple[np.ndarray, np.
     return edges[::2], edges[1::2]
 
 
-def _segments(data: np.ndarray, word_byte: np.ndarray) -> Iterator[tuple[int, int]]:
+def segments(data: np.ndarray, word_byte: np.ndarray) -> Iterator[tuple[int, int]]:
     """Cut one text into pieces that end between words."""
     start = 0
     while start < len(data):
@@ -121,7 +121,7 @@ def hashed_words(texts: pa.Array, word_byte: np.ndarray
         part = LOWER[data[offsets[first]:offsets[last]]]
         if len(part) > SEGMENT_BYTES:
             pieces = []
-            for a, b in _segments(part, word_byte):
+            for a, b in segments(part, word_byte):
                 piece = part[a:b]
                 pieces.append(_hash_spans(piece, *word_spans(piece, word_byte)))
             hashes = np.concatenate(pieces)
@@ -167,7 +167,7 @@ def padded_pieces(texts: pa.Array, fold: np.ndarray, overlap: int = 0
 
     for number in range(len(texts)):
         text = data[offsets[number]:offsets[number + 1]]
-        cuts = _segments(text, SPACED) if len(text) > GROUP_BYTES else [(0, len(text))]
+        cuts = segments(text, SPACED) if len(text) > GROUP_BYTES else [(0, len(text))]
         for start, end in cuts:
             if start and overlap:
                 spaces = np.flatnonzero(~SPACED[text[max(start - overlap, 0):start]])
