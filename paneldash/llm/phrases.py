@@ -34,7 +34,7 @@ BREAKS[[*b".,;:!?", *range(10, 14)]] = True
 WORD_BYTES = ~BREAKS
 WORD_BYTES[[9, 32]] = False
 
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 22
 #: A mined key is a phrase's hash with the number of its shard in the last bits.
 SHARD_BITS = 3
 #: Size of the bit maps: 2**27 bits are 16 MB.
