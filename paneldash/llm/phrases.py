@@ -35,6 +35,8 @@ WORD_BYTES = ~BREAKS
 WORD_BYTES[[9, 32]] = False
 
 BLOCK_BYTES = 1 << 22
+#: Parts of a language that are ranked apart before the best of all are ranked.
+SHARES = 1000
 #: A mined key is a phrase's hash with the number of its shard in the last bits.
 SHARD_BITS = 3
 #: Size of the bit maps: 2**27 bits are 16 MB.
@@ -240,9 +242,13 @@ def top_phrases(docs: DataFrame, support: int = 10, longest: int = 3, shards: in
     all words of the language. An empty table gives no rows.
     """
     counts = _stored(count_phrases(docs, support, longest, shards), docs.sparkSession)
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), F.asc("phrase"))
-    ranked = (score_phrases(counts, absorbed_percent).withColumn("rank", F.row_number().over(best))
-              .where(F.col("rank") <= most))
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    # A phrase among the best of its language is among the best of any share of it.
+    share = F.pmod(F.xxhash64("phrase"), F.lit(SHARES))
+    ranked = score_phrases(counts, absorbed_percent).withColumn("share", share)
+    for group in (["lang", "share"], ["lang"]):
+        ranked = (ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+                  .where(F.col("rank") <= most))
     words = counts.where("size = 0").select("lang", F.col("times").alias("n"))
     return ranked.join(words, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase",
                                              "a", "l", "r", "n", "score")
