@@ -29,8 +29,3 @@ def log_scale(c: Column) -> Column:
 def flag_selected(c: Column, selected: Column) -> Column:
     """True on the selected period, False elsewhere (also when none is selected)."""
     return F.coalesce(c == selected, F.lit(False))
-
-
-def round_measure(c: Column, digits: int) -> Column:
-    """Round half to even to ``digits`` decimals."""
-    return F.bround(c, digits)

@@ -18,7 +18,7 @@ from paneldash import presets
 from paneldash.plans import analytics, dashboard, deliveries, ingest, order_panel, requests
 from paneldash.sources import storage
 from paneldash.sources.export import export_csv, read_exported
-from paneldash.sources.tables import feed_text, load_table
+from paneldash.sources.tables import feed_text, load_table, read_landed_files
 
 
 # Inputs -------------------------------------------------------------------
@@ -60,29 +60,78 @@ def load_gdp_feed(spark: SparkSession, tables_dir: str, warehouse: str | None =
     written. A rerun commits an identical version; nothing is deleted."""
     wh = warehouse or storage.warehouse_for(spark, tables_dir)
     raw = _t(spark, tables_dir, "gdp_feed")
-    storage.write_next_version(ingest.clean_rows(raw), f"{wh}/clean", ("period",))
+    version = storage.write_next_version(ingest.clean_rows(raw), f"{wh}/clean", ("period",))
     storage.write_next_version(ingest.rejected_rows(raw), f"{wh}/quarantine")
-    return storage.read_latest(spark, f"{wh}/clean", ingest.CLEAN_COLS)
+    return storage.read_version(spark, f"{wh}/clean", version, ingest.CLEAN_COLS)
+
+
+def load_landed_files(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load a folder of landed ``;``-separated text files.
+
+    Writes the clean rows (partitioned by period) and the rejected records, with
+    their file, number and reason, as new versions of their tables, and returns
+    the clean rows as written. Records that are equal all stay.
+    """
+    wh = warehouse or storage.warehouse_for(spark, folder)
+    records = read_landed_files(spark, folder)
+    columns = [name for name in ingest.CLEAN_COLS if name not in ("file_name", "line_no")]
+    version = storage.write_next_version(ingest.clean_rows(records, distinct=False).select(*columns),
+                                         f"{wh}/landed_clean", ("period",))
+    storage.write_next_version(ingest.rejected_rows(records, distinct=False), f"{wh}/landed_quarantine")
+    return storage.read_version(spark, f"{wh}/landed_clean", version, tuple(columns))
 
 
 def quarantine_rejects(spark: SparkSession, tables_dir: str,
                        warehouse: str | None = None) -> DataFrame:
     """Write the rejected lines to the quarantine table and return them."""
     wh = warehouse or storage.warehouse_for(spark, tables_dir)
-    storage.write_next_version(ingest.rejected_rows(_t(spark, tables_dir, "gdp_feed")),
-                               f"{wh}/quarantine")
-    return storage.read_latest(spark, f"{wh}/quarantine")
+    version = storage.write_next_version(ingest.rejected_rows(_t(spark, tables_dir, "gdp_feed")),
+                                         f"{wh}/quarantine")
+    return storage.read_version(spark, f"{wh}/quarantine", version)
+
+
+def _panel_store(spark: SparkSession, tables_dir: str, root: str) -> deliveries.Store:
+    folder = tables_dir.rstrip("/")
+    return deliveries.Store(spark, f"{folder}/gdp_feed.parquet", f"{folder}/feed_files.parquet", root)
 
 
 def merge_deliveries(spark: SparkSession, tables_dir: str,
                      warehouse: str | None = None) -> DataFrame:
     """Merge all registered deliveries into the stored panel and return it.
     Rerunning on unchanged files reads the panel that is there."""
-    root = (warehouse or storage.warehouse_for(spark, tables_dir)) + "/deliveries"
-    inputs = [f"{tables_dir.rstrip('/')}/{name}.parquet" for name in ("gdp_feed", "feed_files")]
-    return deliveries.current_panel(spark, _t(spark, tables_dir, "gdp_feed"),
-                                    _t(spark, tables_dir, "feed_files"),
-                                    deliveries.input_state(spark, inputs), root)
+    wh = warehouse or storage.warehouse_for(spark, tables_dir)
+    return _panel_store(spark, tables_dir, f"{wh}/panel").current()
+
+
+def withdraw_deliveries(spark: SparkSession, tables_dir: str, files: DataFrame,
+                        warehouse: str | None = None, trial: bool = False) -> DataFrame:
+    """Withdraw the deliveries named in ``files`` from the stored panel.
+
+    The values they had replaced come back, and later merges leave them out.
+    Returns one row per panel row that came from a withdrawn file, with what
+    stands there now. A ``trial`` works on a panel of its own and leaves the one
+    that the other jobs read as it is.
+    """
+    wh = warehouse or storage.warehouse_for(spark, tables_dir)
+    store = _panel_store(spark, tables_dir, f"{wh}/trial_panel" if trial else f"{wh}/panel")
+    everything = _panel_store(spark, tables_dir, f"{wh}/panel" if trial else f"{wh}/full_panel")
+    old = everything.current()
+    store.current()
+    store.withdraw(files)
+    return deliveries.panel_changes(old, store.current(), files)
+
+
+def withdraw_mismatched_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the panel would lose without the deliveries that have another number
+    of lines than was declared."""
+    files = reconcile_manifest(spark, tables_dir).where("status = 'mismatch'").select("file_name")
+    return withdraw_deliveries(spark, tables_dir, files, trial=True)
+
+
+def panel_changes_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.panel_changes_by_file(
+        ingest.clean_rows(_t(spark, tables_dir, "gdp_feed"), distinct=False),
+        _t(spark, tables_dir, "feed_files"))
 
 
 STARTUP_TABLES = ("world_series", "segment_totals", "segment_choices", "country_choices",
@@ -108,8 +157,8 @@ def dashboard_startup(spark: SparkSession, tables_dir: str,
     counts = None
     for name in STARTUP_TABLES:
         path = f"{wh}/dashboard/{name}"
-        storage.write_next_version(builders[name](current, codes), path)
-        count = storage.read_latest(spark, path).groupBy().agg(F.count(F.lit(1)).alias("rows"))
+        version = storage.write_next_version(builders[name](current, codes), path)
+        count = storage.read_version(spark, path, version).groupBy().agg(F.count(F.lit(1)).alias("rows"))
         count = count.select(F.lit(name).alias("table_name"), "rows")
         counts = count if counts is None else counts.unionByName(count)
     return counts

@@ -1,5 +1,5 @@
 """Browsing operators of a report table: search, match counts, paging,
-sorting, renaming and distinct values."""
+renaming and distinct values."""
 
 from __future__ import annotations
 
@@ -26,11 +26,6 @@ def match_counts(df: DataFrame, text: str | None, cols: Sequence[str]) -> DataFr
     return df.agg(F.count(F.lit(1)).alias("total_rows"), F.count_if(hit).alias("matched_rows"))
 
 
-def sort_rows(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    """Sort by the given orderings (use ``desc_nulls_last`` etc. on the columns)."""
-    return df.orderBy(*keys)
-
-
 def page_rows(df: DataFrame, order: Sequence[Column], page: int, size: int = 10,
               group_cols: Sequence[str] = ()) -> DataFrame:
     """Rows ``(page - 1) * size + 1`` to ``page * size`` in ``order`` (per group

@@ -1,32 +1,15 @@
-"""Row filters of the panel: value and range checks, code-list membership."""
+"""Row filters of the panel: code-list membership and matching keys."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_positive(df: DataFrame, col: str = "value") -> DataFrame:
-    """Drop missing, NaN, zero and negative measures."""
-    c = F.col(col)
-    return df.where((c > 0) & ~F.isnan(c))
-
-
-def period_range(df: DataFrame, start: int, end: int, col: str = "period") -> DataFrame:
-    """Inclusive period range; missing periods drop out."""
-    return df.where(F.col(col).between(start, end))
-
-
-def require_present(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows where any of ``cols`` is NULL."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
-
-
 def code_list(code_lists: DataFrame, list_name: str) -> DataFrame:
     """One-column DataFrame ``code`` of the distinct codes of one list."""
     return code_lists.where(F.col("list_name") == list_name).select("code").distinct()
@@ -58,6 +41,9 @@ def leaves(panel: DataFrame, code_lists: DataFrame, list_name: str = "excluded")
     return exclude_members(panel, "entity_code", code_list(code_lists, list_name))
 
 
-def null_safe_eq(a: Column, b: Column) -> Column:
-    """Equality where two NULLs are equal."""
-    return a.eqNullSafe(b)
+
+def matching_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Semi or anti join (``how``) on ``keys``, where nulls match each other."""
+    others = right.select(*[F.col(k).alias(f"_match_{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_match_{k}")) for k in keys])
+    return left.join(others, same, how)

@@ -78,9 +78,3 @@ def number_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Colu
         name, F.col("_offset") + F.col("_rowid") - F.col("_first") + 1)
     return numbered.drop("_part", "_rowid", "_g_part", "_offset", "_first",
                          *[f"_g_{g}" for g in group_cols])
-
-
-def page_bounds(page: Column, size: int) -> tuple[Column, Column]:
-    """First and last position of a page numbered from 1."""
-    first = (page - 1) * size + 1
-    return first, page * size

@@ -8,13 +8,17 @@ greater file name, then the greater line number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paneldash import presets
 from paneldash.functions.numbers import parse_measure, parse_period
 from paneldash.functions.growth import growth_pct
 from paneldash.operators.aggregates import latest_per_key
+from paneldash.operators.filters import matching_keys
 from paneldash.operators.ranking import number_within
 from paneldash.sources.tables import feed_text
 
@@ -55,10 +59,10 @@ def clean_rows(gdp_feed: DataFrame, distinct: bool = True, start: int = presets.
     return parsed.where(F.col("reason").isNull()).select(*CLEAN_COLS)
 
 
-def rejected_rows(gdp_feed: DataFrame, start: int = presets.START_PERIOD,
+def rejected_rows(gdp_feed: DataFrame, distinct: bool = True, start: int = presets.START_PERIOD,
                   end: int = presets.END_PERIOD) -> DataFrame:
     """Every delivered line the clean load rejects, with its first reason."""
-    parsed = parse_lines(feed_text(gdp_feed), start, end)
+    parsed = parse_lines(feed_text(gdp_feed, distinct), start, end)
     return parsed.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "year_text", "value_text", "reason")
 
@@ -92,33 +96,13 @@ def merge_panel(rows: DataFrame, current: DataFrame | None = None) -> DataFrame:
     return merged.select(*PANEL_COLS)
 
 
-def _key_match(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    """Join on the entity key with NULL codes matching each other."""
-    r = right.select(*[F.col(k).alias(f"_k_{k}") for k in ENTITY_KEY]).distinct()
-    cond = None
-    for k in ENTITY_KEY:
-        c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, how).select(*left.columns)
-
-
-def upsert_panel(current: DataFrame | None, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Merge registered clean ``rows`` into ``current``.
+def changed_rows(current: DataFrame, rows: DataFrame) -> DataFrame:
+    """New panel rows of the keys that registered clean ``rows`` touch.
 
-    Returns (new panel, old rows of touched keys, new rows of touched keys).
-    Only the touched keys are re-aggregated; the rest of the panel is carried
-    over by an anti join.
+    Only rows of ``current`` with these keys take part.
     """
-    batch = rows.select(*PANEL_COLS)
-    if current is None:
-        merged = merge_panel(batch)
-        empty = merged.limit(0)
-        return merged, empty, merged
-    old = _key_match(current, batch, "left_semi")
-    new = latest_per_key(old.unionByName(batch), ENTITY_KEY, WIN_ORDER,
-                         PANEL_PAYLOAD).select(*PANEL_COLS)
-    kept = _key_match(current, batch, "left_anti")
-    return kept.unionByName(new), old, new
+    touched = matching_keys(current, rows, ENTITY_KEY, "left_semi")
+    return merge_panel(rows, touched)
 
 
 def build_panel(gdp_feed: DataFrame, feed_files: DataFrame,
@@ -204,6 +188,32 @@ def revision_report(clean: DataFrame, feed_files: DataFrame) -> DataFrame:
         growth_pct(F.col("old_value"), F.col("value")).alias("change_pct"))
 
 
+def panel_changes_by_file(clean: DataFrame, feed_files: DataFrame) -> DataFrame:
+    """Per registered file, how many panel rows it added, replaced or left as they were.
+
+    Files take effect in order of receipt, so a file's row of a key meets the row
+    of the file before it. They are numbered within their key across tasks, as
+    in ``revision_report``.
+    """
+    order = ["received_at", "file_name"]
+    rows = latest_per_key(registered_rows(clean, feed_files), (*ENTITY_KEY, *order), ("line_no",),
+                          PANEL_PAYLOAD)
+    state = F.struct(*PANEL_PAYLOAD)
+    numbered = number_within(rows, ENTITY_KEY, [F.col(c).asc() for c in order], "_seq").select(
+        *ENTITY_KEY, "file_name", "_seq", state.alias("_state"))
+    before = numbered.select(*ENTITY_KEY, (F.col("_seq") + 1).alias("_seq"),
+                             F.col("_state").alias("_before"), F.lit(True).alias("_known"))
+    matched = {k: f"_o_{k}" for k in (*ENTITY_KEY, "_seq")}
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(o)) for k, o in matched.items()])
+    paired = numbered.join(before.withColumnsRenamed(matched), same, "left")
+    known, equal = F.col("_known").isNotNull(), F.col("_state").eqNullSafe(F.col("_before"))
+    counts = paired.groupBy("file_name").agg(F.count_if(~known).alias("added"),
+                                             F.count_if(known & ~equal).alias("replaced"),
+                                             F.count_if(known & equal).alias("unchanged"))
+    files = manifest(feed_files).select("file_name", "received_at")
+    return files.join(counts, "file_name", "left").fillna(0, ["added", "replaced", "unchanged"])
+
+
 def duplicate_entity_years(clean: DataFrame) -> DataFrame:
     """Entity-years that one file states on two or more distinct lines."""
     agg = clean.groupBy("file_name", "entity_code", "entity_name", "period").agg(

@@ -36,20 +36,16 @@ def warehouse_for(spark: SparkSession, tables_dir: str) -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its (possibly remote) file system."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
+    place, files = _file_system(spark, path)
+    return bool(files.exists(place))
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when missing)."""
     if not path_exists(spark, path):
         return []
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [s.getPath().getName() for s in fs.listStatus(jpath)]
+    place, files = _file_system(spark, path)
+    return [entry.getPath().getName() for entry in files.listStatus(place)]
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
@@ -61,70 +57,100 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
     writer.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, columns: tuple[str, ...] = ()) -> DataFrame:
-    """Read a written table, optionally in a fixed column order."""
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
+def _file_system(spark: SparkSession, path: str):
+    """A path and its file system, as the cluster's own file layer sees them."""
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-# Snapshot tables: each version is a complete copy in ``<path>/v=<n>``,
-# written once; readers take the highest version with a success marker. A
-# rewrite of version n from version n-1 is deterministic, so replaying a
-# failed step gives the same snapshot.
+def list_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Data files at or below ``path``, each with its size and modification time.
+
+    Files and folders whose names start with ``_`` or ``.`` are left out, as
+    Spark's readers do. Lists only; no file is read and no job is run.
+    """
+    if not path_exists(spark, path):
+        return {}
+    place, files = _file_system(spark, path)
+    top, found = len(files.getFileStatus(place).getPath().toString()), {}
+    entries = files.listFiles(place, True)
+    while entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().toString()
+        if not any(part[:1] in ("_", ".") for part in name[top:].split("/")):
+            found[name] = f"{entry.getLen()}-{entry.getModificationTime()}"
+    return found
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that readers see whole or not at all.
+
+    Give each file a name of its own: the last step renames it to ``path``.
+    """
+    folder, _, name = path.rpartition("/")
+    place, files = _file_system(spark, f"{folder}/_{name}")
+    out = files.create(place)
+    out.write(text.encode())
+    out.close()
+    if not files.rename(place, _file_system(spark, path)[0]):
+        raise OSError(f"cannot write {path}")
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Versions of a snapshot table whose write completed."""
-    versions = []
-    for name in list_children(spark, path):
-        if name.startswith("v=") and name[2:].isdigit():
-            if path_exists(spark, f"{path}/{name}/_SUCCESS"):
-                versions.append(int(name[2:]))
-    return sorted(versions)
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    place, files = _file_system(spark, path)
+    stream = files.open(place)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Highest committed version of a snapshot table, or None."""
+
+# Snapshot tables: each version is a complete copy in a folder of its own,
+# written once; readers take the last version with a success marker. Folders are
+# named by number and a random part, so runs that overlap keep both their tables.
+
+def committed_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the complete versions of a snapshot table, oldest first."""
+    return sorted(name for name in list_children(spark, path)
+                  if name.startswith("v=") and path_exists(spark, f"{path}/{name}/_SUCCESS"))
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the last complete version of a snapshot table, or None."""
     versions = committed_versions(spark, path)
     return versions[-1] if versions else None
 
 
-def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{path}/v={version}")
+def read_version(spark: SparkSession, path: str, version: str,
+                 columns: tuple[str, ...] = ()) -> DataFrame:
+    """One version of a snapshot table, optionally in a fixed column order."""
+    df = spark.read.parquet(f"{path}/{version}")
+    return df.select(*columns) if columns else df
 
 
-def write_version(df: DataFrame, path: str, version: int,
-                  partition_by: tuple[str, ...] = ()) -> None:
-    """Commit version ``version`` of a snapshot table.
+def write_next_version(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as the next version of a snapshot table and return its folder.
 
-    The data is written to a private attempt folder and renamed to
-    ``v=<version>``, so readers see a version complete or not at all. When
-    another writer committed the same version first (same inputs, same
-    content), this attempt is discarded.
+    The data is written to an attempt folder and renamed when complete. Earlier
+    versions, and those of runs that overlap, stay as they are.
     """
     spark = df.sparkSession
-    final = f"{path}/v={version}"
-    attempt = f"{path}/_attempt-{version}-{uuid.uuid4().hex}"
+    attempt = f"{path}/_attempt-{uuid.uuid4().hex}"
     write_table(df, attempt, partition_by)
-    jvm = spark.sparkContext._jvm
-    src, dst = jvm.org.apache.hadoop.fs.Path(attempt), jvm.org.apache.hadoop.fs.Path(final)
-    fs = dst.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(dst) or not fs.rename(src, dst):
-        fs.delete(src, True)
-
-
-def write_next_version(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> int:
-    """Commit ``df`` as the next version of a snapshot table; earlier versions
-    stay untouched. Returns the version written."""
-    latest = latest_version(df.sparkSession, path)
-    version = 0 if latest is None else latest + 1
-    write_version(df, path, version, partition_by)
+    latest = latest_version(spark, path)
+    number = 0 if latest is None else int(latest[2:].partition("-")[0]) + 1
+    version = f"v={number:09d}-{uuid.uuid4().hex}"
+    source, files = _file_system(spark, attempt)
+    if not files.rename(source, _file_system(spark, f"{path}/{version}")[0]):
+        raise OSError(f"cannot publish {path}/{version}")
     return version
 
 
 def read_latest(spark: SparkSession, path: str, columns: tuple[str, ...] = ()) -> DataFrame:
-    """The latest committed version of a snapshot table."""
+    """The last complete version of a snapshot table."""
     version = latest_version(spark, path)
     if version is None:
         raise FileNotFoundError(f"no committed version under {path}")
-    df = read_version(spark, path, version)
-    return df.select(*columns) if columns else df
+    return read_version(spark, path, version, columns)

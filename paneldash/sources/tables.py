@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,12 +35,14 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def feed_text(gdp_feed: DataFrame, distinct: bool = True) -> DataFrame:
     """Delivered lines under the fixed text schema, with missing markers as NULL.
 
+    Columns stored with another type (a year as a number) become text.
+
     A field is NULL when it is null, empty, only white space, or exactly 'NA';
     otherwise it is kept exactly as delivered. With ``distinct`` a line loaded
     twice becomes one row (copies are identical by file and line number).
     """
     cols = [F.col("file_name"), F.col("line_no").cast("int").alias("line_no")]
-    cols += [missing_to_null(F.col(src)).alias(dst) for src, dst in FEED_FIELDS]
+    cols += [missing_to_null(F.col(src).cast("string")).alias(dst) for src, dst in FEED_FIELDS]
     out = gdp_feed.select(*cols)
     return out.dropDuplicates(["file_name", "line_no"]) if distinct else out
 
@@ -49,27 +51,16 @@ def read_landed_files(spark: SparkSession, path: str, sep: str = ";",
                       header: bool = True) -> DataFrame:
     """Read landed delimited files into the feed table layout.
 
-    Each physical line becomes one row with its file name and 1-based line
-    number (the header is line 1 and is not returned when ``header``). Lines
-    are parsed with the fixed all-text schema, so nothing is inferred. Line
-    numbers are computed without sending a file to one task: each split is
-    numbered locally and shifted by the line counts of earlier splits of the
-    same file.
+    Fields may be quoted and then hold separators, doubled quotes, backslashes
+    and line breaks. All fields are read as text under one fixed schema. Records
+    are numbered within their file; the header is record 1 and is not returned
+    when ``header``. Whether a line break ends a record depends on all the text
+    before it, so each file is read by one task; deliver large feeds as many files.
     """
-    from paneldash.operators.ranking import number_within
-
-    lines = (spark.read.text(path)
-             .select(F.col("value").alias("_line"),
-                     F.col("_metadata.file_path").alias("file_name"),
-                     F.col("_metadata.file_block_start").alias("_block")))
-    lines = lines.withColumn("_seq", F.monotonically_increasing_id())
-    numbered = number_within(lines, ["file_name"], [F.col("_block"), F.col("_seq")],
-                             name="line_no")
-    parsed = numbered.select(
-        "file_name", "line_no",
-        F.from_csv(F.col("_line"), LANDED_SCHEMA.simpleString(),
-                   {"sep": sep, "mode": "PERMISSIVE"}).alias("_f"))
-    if header:
-        parsed = parsed.where(F.col("line_no") > 1)
-    return parsed.select("file_name", F.col("line_no").cast("int").alias("line_no"),
-                         *[F.col(f"_f.{src}").alias(src) for src, _ in FEED_FIELDS])
+    records = (spark.read.schema(LANDED_SCHEMA).option("sep", sep).option("header", header)
+               .option("multiLine", True).option("escape", '"').option("encoding", "UTF-8")
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+               .csv(path).select("*", F.col("_metadata.file_path").alias("file_name"))
+               .withColumn("_order", F.monotonically_increasing_id()))
+    number = F.row_number().over(Window.partitionBy("file_name").orderBy("_order")) + int(header)
+    return records.withColumn("line_no", number).select(*FEED_TABLE_SCHEMA.names)

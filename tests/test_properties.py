@@ -265,22 +265,19 @@ def test_stored_panel_follows_its_inputs(spark, tmp_path):
     assert values() == [1.0]  # late lines of a known file
     _deliver(spark, d, [], ["b"])
     assert values() == [1.0, 2.0]  # a file registered late
-    builds = sorted(os.listdir(f"{warehouse}/deliveries/builds"))
-    assert values() == [1.0, 2.0] and sorted(os.listdir(f"{warehouse}/deliveries/builds")) == builds
+    files = sorted(os.walk(warehouse))
+    assert values() == [1.0, 2.0] and sorted(os.walk(warehouse)) == files
 
 
 def test_unpublished_build_is_done_again(spark, tmp_path, monkeypatch):
     from paneldash.sources import storage
     d, warehouse = str(tmp_path / "tables"), str(tmp_path / "warehouse")
     _deliver(spark, d, [("a", 2, "5")], ["a"])
-    write = storage.write_table
 
-    def stopped(df, path, *rest):
-        if "/commits/" in path:
-            raise RuntimeError("stopped")
-        write(df, path, *rest)
+    def stopped(session, path, text):
+        raise RuntimeError("stopped")
 
-    monkeypatch.setattr(storage, "write_table", stopped)
+    monkeypatch.setattr(storage, "write_text", stopped)
     with pytest.raises(RuntimeError):
         jobs.merge_deliveries(spark, d, warehouse)
     monkeypatch.undo()
