@@ -14,7 +14,7 @@ from paneldash.plans import oracle
 # statement; the larger folder checks the headline queries at volume.
 ALL = sorted(oracle.QUERIES)
 HEADLINE = ["segment_totals", "top_entities", "detail_table", "period_growth", "entity_growth",
-            "merge_deliveries", "request_detail_page", "order_top_customers"]
+            "merge_deliveries", "request_detail_page", "request_match_counts", "order_top_customers"]
 
 
 @pytest.mark.parametrize("name", ALL)
@@ -33,28 +33,10 @@ def test_matches_sql_at_volume(spark, tables_root, name):
     assert mismatches(getattr(jobs, name)(spark, folder), expected) == []
 
 
-def test_deep_pages_match_sql(spark, tables_root):
-    from paneldash.plans.requests import request_detail_page
-    from paneldash.sources.tables import load_table
-    folder = os.path.join(tables_root, "sf0.01")
-    got = request_detail_page(load_table(spark, folder, "dashboard_requests"),
-                              jobs._detail_rows(spark, folder), shallow_pages=0)
-    expected = duckdb_result(oracle.QUERIES["request_detail_page"], folder)
-    assert mismatches(got, expected) == []
-
-
-def test_search_fallback_matches_sql(spark, tables_root, monkeypatch):
-    from paneldash.plans import requests as request_plans
-    monkeypatch.setattr(request_plans, "VOCABULARY_BROADCAST_LIMIT", -1)
+def test_pages_across_many_ranges_match_sql(spark, tables_root, monkeypatch):
+    """Ranges of one mask, so that pages start and end in different ones."""
+    from paneldash.plans import search
+    monkeypatch.setattr(search, "RANGE_MASKS", 1)
     folder = os.path.join(tables_root, "odd")
-    for name in ("request_match_counts", "request_detail_page"):
-        expected = duckdb_result(oracle.QUERIES[name], folder)
-        assert mismatches(getattr(jobs, name)(spark, folder), expected) == [], name
-
-
-def test_automaton_matching_matches_sql(spark, tables_root, monkeypatch):
-    from paneldash.plans import requests as request_plans
-    monkeypatch.setattr(request_plans, "JVM_VOCABULARY_LIMIT", 0)
-    folder = os.path.join(tables_root, "odd")
-    expected = duckdb_result(oracle.QUERIES["request_match_counts"], folder)
-    assert mismatches(jobs.request_match_counts(spark, folder), expected) == []
+    expected = duckdb_result(oracle.QUERIES["request_detail_page"], folder)
+    assert mismatches(jobs.request_detail_page(spark, folder), expected) == []
