@@ -93,11 +93,6 @@ class Store:
         return self.spark.read.parquet(*paths) if paths else \
             self.spark.createDataFrame([], FEED_TABLE_SCHEMA)
 
-    def _kept(self, df: DataFrame, kind: str) -> str:
-        folder = f"{self.root}/{kind}/{uuid.uuid4().hex}"
-        storage.write_table(df, folder)
-        return folder
-
     def _previous(self, feed: dict[str, str]) -> Version | None:
         """The last version whose files of the feed are all there, unchanged."""
         for name in reversed(self.table.versions()):
@@ -115,18 +110,18 @@ class Store:
         made_from = {"manifest": manifest, "withdrawn": withdrawn, "feed": feed}
         lines = self._lines(feed)
         if before is None:
-            made_from |= {"landed": [self._kept(lines.select("file_name").distinct(), "landed")],
-                          "register": self._kept(register, "registers")}
+            made_from |= {"landed": [self.table.keep(lines.select("file_name").distinct(), "landed")],
+                          "register": self.table.keep(register, "registers")}
             return self.table.rebuilt(ingest.build_panel(lines, register), made_from=made_from)
 
         old, panel = before.made_from, self.table.rows(before)
         new_lines = self._lines(path for path in feed if path not in old["feed"])
-        landed = self._kept(new_lines.select("file_name").distinct(), "landed")
+        landed = self.table.keep(new_lines.select("file_name").distinct(), "landed")
         made_from |= {"landed": [*old["landed"], landed], "register": old["register"]}
         rows = ingest.registered_rows(ingest.clean_rows(new_lines, distinct=False), register)
         gone = panel.limit(0)
         if (old["manifest"], old["withdrawn"]) != (manifest, withdrawn):
-            made_from["register"] = self._kept(register, "registers")
+            made_from["register"] = self.table.keep(register, "registers")
             known = self._read(REGISTER_SCHEMA, [old["register"]])
             columns = REGISTER_SCHEMA.names
             late = (matching_keys(register, known, columns, "left_anti").select("file_name")
@@ -141,7 +136,7 @@ class Store:
                 panel = panel.join(left, "file_name", "left_anti")
                 remaining = ingest.registered_rows(ingest.clean_rows(lines, distinct=False), register)
                 rows = rows.unionByName(matching_keys(remaining, gone, ingest.ENTITY_KEY, "left_semi"))
-        touched = self._read(PANEL_SCHEMA, [self._kept(ingest.merge_panel(rows), "touched")])
+        touched = self._read(PANEL_SCHEMA, [self.table.keep(ingest.merge_panel(rows), "touched")])
         removed = matching_keys(gone, touched, ingest.ENTITY_KEY, "left_anti")
         if touched.isEmpty() and removed.isEmpty():
             return replace(before, number=before.number + 1, made_from=made_from)

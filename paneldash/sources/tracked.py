@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +70,12 @@ class Table:
         storage.write_text(self.spark, f"{self.root}/versions/{version.number:09d}.{label}."
                            f"{uuid.uuid4().hex}.json", json.dumps(asdict(version)))
 
+    def keep(self, df: DataFrame, kind: str) -> str:
+        """Store rows that go with the table in a folder of their own, and return it."""
+        folder = f"{self.root}/{kind}/{uuid.uuid4().hex}"
+        storage.write_table(df, folder)
+        return folder
+
     def _write(self, df: DataFrame, kind: str) -> tuple[str, int]:
         folder = f"{self.root}/{kind}/{uuid.uuid4().hex}"
         # Rebalancing splits a large partition over several tasks and joins small ones.
@@ -123,7 +129,3 @@ class Table:
         return kept.unionByName(only(changes.where(~F.col(REMOVED)))
                                 .select(*base.columns)).select(*self.schema.names)
 
-
-def table_of(spark: SparkSession, root: str, schema: StructType, keys: Sequence[str],
-             partition_by: Sequence[str] = ()) -> Table:
-    return Table(spark, root, schema, tuple(keys), tuple(partition_by))
