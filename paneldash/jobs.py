@@ -270,6 +270,14 @@ def period_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.period_growth(panel(spark, tables_dir), _codes(spark, tables_dir))
 
 
+def dashboard_page(spark: SparkSession, tables_dir: str, year: int = presets.PAGE_YEAR,
+                   groups: Sequence[str] = presets.PAGE_GROUPS, country: str | None = None) -> DataFrame:
+    """The whole page for a year, income groups and a country."""
+    current, codes = panel(spark, tables_dir), _codes(spark, tables_dir)
+    return dashboard.dashboard_page(current, codes, year, groups,
+                                    country or dashboard.default_country(current, codes))
+
+
 def currency_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.currency_labels(panel(spark, tables_dir))
 

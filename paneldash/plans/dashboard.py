@@ -8,6 +8,7 @@ whose code is NULL or not on the ``excluded`` list of ``code_lists``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -216,3 +217,47 @@ def currency_labels(panel: DataFrame) -> DataFrame:
                         dollars_trillions(v).alias("label_t"),
                         dollars_billions(v).alias("label_b"),
                         dollars_units(v).alias("label_units"))
+
+
+def default_country(panel: DataFrame, code_lists: DataFrame, preferred: str = presets.PAGE_COUNTRY) -> str:
+    """``preferred`` if it can be chosen, else the first name with a growth figure."""
+    names = leaves(panel, code_lists).select("entity_name").distinct()
+    known = names.join(entity_growth(panel), "entity_name").agg(
+        F.max(F.col("entity_name") == preferred).alias("offered"),
+        F.min(F.when(F.col("growth_pct").isNotNull(), F.col("entity_name"))).alias("first")).first()
+    return preferred if known["offered"] else known["first"]
+
+
+def dashboard_page(panel: DataFrame, code_lists: DataFrame, year: int, groups: Sequence[str],
+                   country: str | None) -> DataFrame:
+    """Everything the dashboard shows for one selection, one row per item.
+
+    ``view`` names the card, chart or table, ``label`` the economy, income group
+    or region, and ``number`` is the figure shown: a growth in percent
+    (``growth``, ``regions``) or as a fraction (``focus``), else a value.
+    """
+    kpi = world_kpi(world_series(panel, code_lists))
+    chosen = panel.where(F.col("entity_name") == country)
+    views = [
+        ("world", kpi.where(F.col("period") == year), "value"),
+        ("growth", entity_growth(chosen), "growth_pct"),
+        ("map", geo_snapshot(panel, code_lists, groups, year), "value"),
+        ("milestones", kpi.where(F.array_contains(shown_years(F.lit(year)), F.col("period"))), "value"),
+        ("groups", segment_totals(panel, code_lists, groups), "value"),
+        ("regions", regional_growth(panel, code_lists), "growth_pct"),
+        ("table", detail_rows(panel, code_lists, groups, year), "value"),
+        ("top10", top_entities(panel, code_lists, segments=groups, period=year), "value"),
+        ("focus", period_growth(chosen, code_lists), "growth_rate"),
+    ]
+
+    def items(view: str, rows: DataFrame, number: str) -> DataFrame:
+        label = next(c for c in ("entity_name", "segment", "region_label") if c in rows.columns)
+        return rows.select(F.lit(view).alias("view"), _or_null(rows, "entity_code", "string"),
+                           F.col(label).alias("label"), _or_null(rows, "period", "int"),
+                           F.col(number).alias("number"))
+
+    return reduce(DataFrame.unionByName, [items(*view) for view in views])
+
+
+def _or_null(df: DataFrame, name: str, kind: str) -> F.Column:
+    return (F.col(name) if name in df.columns else F.lit(None)).cast(kind).alias(name)

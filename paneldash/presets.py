@@ -26,6 +26,11 @@ EXCLUDED_LIST = "excluded"
 TOP_N = 10
 PAGE_SIZE = 10
 
+# What the page shows when nothing has been selected.
+PAGE_YEAR = 2019
+PAGE_GROUPS = ("Low income", "Lower middle income")
+PAGE_COUNTRY = "France"
+
 # Display headers of the exported report table, in column order.
 EXPORT_HEADERS = ("Pays", "Région", "Groupe de revenu", "Année", "PIB (USD)")
 
