@@ -16,6 +16,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -51,21 +52,27 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, size: int, end_id: int,
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder, end = None, np.array([end_id], "<u4").tobytes()
         for batch in batches:
             encoder = encoder or Encoder(shared.value)
+            owners, numbers, starts, lengths, checks, parts = [], [], [], [], [], []
             for row, text in enumerate(batch["text"]):
-                ids = np.append(encoder.encode(text.as_py() or ""), np.uint32(end_id))
-                head = (len(ids) - 1) % size + 1
-                cuts = np.append(0, np.arange(head, len(ids) + 1, size))
-                parts = [ids[a:b].astype("<u4") for a, b in zip(cuts, cuts[1:])]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([batch["doc_id"][row].as_py()] * len(parts), batch["doc_id"].type),
-                    pa.array(range(len(parts)), pa.int32()), pa.array(cuts[:-1], pa.int64()),
-                    pa.array(np.diff(cuts), pa.int64()),
-                    pa.array([zlib.crc32(p.tobytes()) for p in parts], pa.int64()),
-                    pa.array([p.tobytes() if with_ids else None for p in parts], pa.binary())],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+                ids = encoder.encode(text.as_py() or "").astype("<u4", copy=False).tobytes() + end
+                count = len(ids) // 4
+                cuts = [0, *range((count - 1) % size + 1, count + 1, size)]
+                for number, (first, last) in enumerate(pairwise(cuts)):
+                    part = ids if len(cuts) == 2 else ids[4 * first:4 * last]
+                    owners.append(row)
+                    numbers.append(number)
+                    starts.append(first)
+                    lengths.append(last - first)
+                    checks.append(zlib.crc32(part))
+                    parts.append(part if with_ids else None)
+            yield pa.RecordBatch.from_arrays([
+                batch["doc_id"].take(pa.array(owners, pa.int64())), pa.array(numbers, pa.int32()),
+                pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()),
+                pa.array(checks, pa.int64()), pa.array(parts, pa.binary())],
+                names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(encode, f"doc_id {kind}, piece int, start long, length long, "
