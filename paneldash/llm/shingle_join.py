@@ -8,8 +8,8 @@ the overlap of a candidate pair is counted in each fragment separately and
 summed per pair.
 
 Equal sets are one class from the start. Inside a group of similar classes not
-all pairs are compared: each is first compared with one member, and only what
-is still in different components is compared further.
+all pairs are compared: each is first compared with a central member, and of
+what is still in different components only those that differ from it alike.
 """
 
 from __future__ import annotations
@@ -174,31 +174,66 @@ def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _reachable(members: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """Add ``common``, how many shingles of a class any other class has as well.
+def _pairs_by_difference(members: DataFrame, hubs: DataFrame, fragments: DataFrame,
+                         percent: int) -> DataFrame:
+    """Pairs that may link although neither round nor hub has brought them together.
 
-    No overlap exceeds it, so two edited copies of one text need no comparison
-    if either has too many shingles of its own. Classes with too many of them to
-    link with anything are left out.
+    ``hubs`` names one class per key, with which all classes of the key have been
+    compared. Let A and B link, and B not link with the hub. Counting overlaps
+    shows that A and B then share more than (percent * added + 100 * removed) /
+    (100 + percent) of A's differences from the hub: shingles it has added or
+    removed. So they share one of A's rarest differences, and one of B's rarest
+    as well if A does not link with the hub either. Copies that were edited
+    independently have rare differences of their own and meet nobody here.
     """
-    held = (fragments.join(members.select("id").distinct(), "id", "left_semi")
-            .select("id", F.explode("part").alias("shingle"))
-            .groupBy("shingle").agg(F.count(F.lit(1)).alias("classes"), F.min("id").alias("id")))
-    own = held.where(F.col("classes") == 1).groupBy("id").agg(F.count(F.lit(1)).alias("own"))
-    return (members.join(own, "id", "left")
-            .withColumn("common", F.col("size") - F.coalesce("own", F.lit(0))).drop("own")
-            .where(100 * F.col("common") >= percent * F.col("size")))
+    total = 100 + percent
+    compared = (members.join(hubs, "key").where(F.col("id") != F.col("hub"))
+                .select("hub", "hub_size", "id", "size", "component").distinct())
+    base = fragments.select(F.col("id").alias("hub"), "fragment", F.col("part").alias("base"))
+    differing = (compared.join(fragments, "id").join(base, ["hub", "fragment"])
+                 .select("hub", "hub_size", "id", "size", "component",
+                         F.array_except("part", "base").alias("added"),
+                         F.array_except("base", "part").alias("removed"))
+                 .select("hub", "hub_size", "id", "size", "component", F.size("added").alias("n_added"),
+                         F.posexplode(F.concat("added", "removed")).alias("place", "shingle"))
+                 .withColumn("is_added", (F.col("place") < F.col("n_added")).cast("long"))
+                 .drop("place", "n_added"))
+    holders = differing.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("holders"))
+    of_class = Window.partitionBy("hub", "id")
+    added, removed = F.col("added"), F.col("removed")
+    ranked = (differing.join(holders, ["hub", "shingle"])
+              .withColumn("rank", F.row_number().over(of_class.orderBy("holders", "shingle")))
+              .withColumn("added", F.sum("is_added").over(of_class))
+              .withColumn("removed", F.sum(1 - F.col("is_added")).over(of_class))
+              .withColumn("shared", F.sum(F.when(F.col("holders") > 1, F.col("is_added"))
+                                          .otherwise(0)).over(of_class))
+              .where(F.col("holders") > 1)
+              .withColumn("rare", F.col("rank") <= added + removed
+                          - F.floor((percent * added + 100 * removed) / total))
+              .withColumn("linked", total * (F.col("hub_size") - removed)
+                          >= percent * (F.col("hub_size") + F.col("size"))))
+    one, other = (ranked.select("hub", "shingle", "hub_size", *[
+        F.col(c).alias(f"{c}_{x}") for c in ("id", "size", "component", "removed", "shared", "rare", "linked")])
+        for x in "ab")
+    most = F.least("removed_a", "removed_b") + F.least("shared_a", "shared_b")
+    overlap = F.col("hub_size") - F.col("removed_a") - F.col("removed_b") + most
+    return (one.where("rare").join(other.where("not linked_b").drop("hub_size"), ["hub", "shingle"])
+            .where((F.col("component_a") != F.col("component_b"))
+                   & (F.col("linked_a") | (F.col("rare_b") & (F.col("id_a") < F.col("id_b"))))
+                   & (total * overlap >= percent * (F.col("size_a") + F.col("size_b"))))
+            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "size_a", "size_b").distinct())
 
 
 def _components(keys: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Components of classes that share keys, as ``vertex`` and ``component``.
 
     In each round every key's classes are compared with the most central one and
-    a few others, drawn anew, unless both are in one component already. Once a round links nothing, the
-    pairs that are still apart are compared directly.
+    a few others, drawn anew, unless both are in one component already. Once a
+    round links nothing, classes that are still apart are compared if they share
+    rare differences from the most central one.
     """
     fragments = _store(_fragments(docs, keys.select("id").distinct(), width), "fragments")
-    links, labels, number, searching = None, None, 0, True
+    labels, number, searching = None, 0, True
     while searching:
         number += 1
         if labels is None:
@@ -224,19 +259,12 @@ def _components(keys: DataFrame, docs: DataFrame, width: int, percent: int) -> D
         found = _store(_linked(pairs, fragments, percent), "links")
         searching = found.count() > 0
         if not searching:
-            near = _reachable(members.join(apart.select("key"), "key", "left_semi"), fragments, percent)
-            one, other = (near.select("key", *[F.col(c).alias(f"{c}_{x}")
-                                               for c in ("id", "size", "common", "component")]) for x in "ab")
-            pairs = (one.join(other, "key")
-                     .where((F.col("id_a") < F.col("id_b"))
-                            & (F.col("component_a") != F.col("component_b"))
-                            & ((100 + percent) * F.least("common_a", "common_b")
-                               >= percent * (F.col("size_a") + F.col("size_b"))))
-                     .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "size_a", "size_b")
-                     .distinct())
+            central = apart.select("key", F.col("hubs")[0]["id"].alias("hub"),
+                                   F.col("hubs")[0]["size"].alias("hub_size"))
+            pairs = _pairs_by_difference(members, central, fragments, percent)
             found = _store(_linked(pairs, fragments, percent), "links")
-        links = found if links is None else links.unionAll(found)
-        labels = component_labels(links)
+        known = labels and labels.select(F.col("vertex").alias("a"), F.col("component").alias("b"))
+        labels = component_labels(found.unionAll(known) if known else found)
     return labels
 
 
