@@ -31,8 +31,6 @@ from paneldash.session import storage_root
 COUNTED_FRAGMENTS = 8
 #: Size of the filter that keeps most texts without a candidate pair out of the count.
 FILTER_BITS = 25
-#: Members of a group that all others are compared with in a round.
-HUBS = 4
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -174,12 +172,11 @@ def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _pairs_by_difference(members: DataFrame, hubs: DataFrame, fragments: DataFrame,
-                         percent: int) -> DataFrame:
-    """Pairs that may link although neither round nor hub has brought them together.
+def _pairs_by_difference(members: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may link although they are in different components so far.
 
-    ``hubs`` names one class per key, with which all classes of the key have been
-    compared. Let A and B link, and B not link with the hub. Counting overlaps
+    ``members`` are classes that have been compared with a hub, with the
+    component they are in. Let A and B link, and B not link with the hub. Counting overlaps
     shows that A and B then share more than (percent * added + 100 * removed) /
     (100 + percent) of A's differences from the hub: shingles it has added or
     removed. So they share one of A's rarest differences, and one of B's rarest
@@ -187,10 +184,8 @@ def _pairs_by_difference(members: DataFrame, hubs: DataFrame, fragments: DataFra
     independently have rare differences of their own and meet nobody here.
     """
     total = 100 + percent
-    compared = (members.join(hubs, "key").where(F.col("id") != F.col("hub"))
-                .select("hub", "hub_size", "id", "size", "component").distinct())
     base = fragments.select(F.col("id").alias("hub"), "fragment", F.col("part").alias("base"))
-    differing = (compared.join(fragments, "id").join(base, ["hub", "fragment"])
+    differing = (members.join(fragments, "id").join(base, ["hub", "fragment"])
                  .select("hub", "hub_size", "id", "size", "component",
                          F.array_except("part", "base").alias("added"),
                          F.array_except("base", "part").alias("removed"))
@@ -227,45 +222,24 @@ def _pairs_by_difference(members: DataFrame, hubs: DataFrame, fragments: DataFra
 def _components(keys: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Components of classes that share keys, as ``vertex`` and ``component``.
 
-    In each round every key's classes are compared with the most central one and
-    a few others, drawn anew, unless both are in one component already. Once a
-    round links nothing, classes that are still apart are compared if they share
-    rare differences from the most central one.
+    Every key's classes are compared with the most central one. Those that are
+    still apart are compared if they share rare differences from it.
     """
     fragments = _store(_fragments(docs, keys.select("id").distinct(), width), "fragments")
-    labels, number, searching = None, 0, True
-    while searching:
-        number += 1
-        if labels is None:
-            members = keys.withColumn("component", F.col("id"))
-        else:
-            members = (keys.join(labels.withColumnRenamed("vertex", "id"), "id", "left")
-                       .withColumn("component", F.coalesce("component", "id")))
-        drawn = [F.min(F.struct(F.xxhash64("id", F.lit(number * HUBS + i)) if i else -F.col("central"),
-                                F.col("id").alias("id"),
-                                F.col("size").alias("size"), F.col("component").alias("component")))
-                 for i in range(HUBS)]
-        apart = (members.groupBy("key")
-                 .agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                      F.array(*drawn).alias("hubs"))
-                 .where(F.col("least") != F.col("most")).select("key", "hubs"))
-        pairs = (members.join(apart, "key").withColumn("hub", F.explode("hubs"))
-                 .where(F.col("component") != F.col("hub.component"))
-                 .select(F.least("hub.id", "id").alias("a"), F.greatest("hub.id", "id").alias("b"),
-                         F.when(F.col("hub.id") < F.col("id"), F.col("hub.size"))
-                         .otherwise(F.col("size")).alias("size_a"),
-                         F.when(F.col("hub.id") < F.col("id"), F.col("size"))
-                         .otherwise(F.col("hub.size")).alias("size_b")).distinct())
-        found = _store(_linked(pairs, fragments, percent), "links")
-        searching = found.count() > 0
-        if not searching:
-            central = apart.select("key", F.col("hubs")[0]["id"].alias("hub"),
-                                   F.col("hubs")[0]["size"].alias("hub_size"))
-            pairs = _pairs_by_difference(members, central, fragments, percent)
-            found = _store(_linked(pairs, fragments, percent), "links")
-        known = labels and labels.select(F.col("vertex").alias("a"), F.col("component").alias("b"))
-        labels = component_labels(found.unionAll(known) if known else found)
-    return labels
+    hubs = (keys.groupBy("key").agg(F.min(F.struct(-F.col("central"), "id", "size")).alias("hub"))
+            .select("key", F.col("hub.id").alias("hub"), F.col("hub.size").alias("hub_size")))
+    compared = _store(keys.join(hubs, "key").where(F.col("id") != F.col("hub"))
+                      .select("hub", "hub_size", "id", "size").distinct(), "compared")
+    pairs = compared.toDF("a", "size_a", "b", "size_b")
+    near = _store(_linked(pairs, fragments, percent), "links")
+    labels = component_labels(near)
+    of_class, of_hub = labels.toDF("id", "component"), labels.toDF("hub", "hub_component")
+    members = (compared.join(of_class, "id", "left").join(of_hub, "hub", "left")
+               .withColumn("component", F.coalesce("component", "id")))
+    apart = members.where(F.col("component") != F.coalesce("hub_component", "hub")).select("hub")
+    members = members.drop("hub_component").join(apart.distinct(), "hub", "left_semi")
+    pairs = _pairs_by_difference(members, fragments, percent)
+    return component_labels(_linked(pairs, fragments, percent).unionAll(labels.toDF("a", "b")))
 
 
 def _store(df: DataFrame, name: str) -> DataFrame:

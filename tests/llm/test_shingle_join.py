@@ -56,6 +56,28 @@ def test_components_equal_all_pairs(spark, prose, width, percent):
     assert got == brute(rows, width, percent)
 
 
+@pytest.mark.parametrize("width,percent", [(4, 85), (5, 80)])
+def test_links_between_edited_copies_that_are_too_far_from_their_source(spark, prose, width, percent):
+    rng = random.Random(percent)
+    base = prose(7, 120).split()
+    rows = [(0, " ".join(base))]
+    for family in range(12):
+        parent = list(base)
+        for _ in range(rng.randrange(2, 7)):
+            place = rng.randrange(len(parent))
+            parent[place:place + rng.randrange(3)] = [f"new{family}"] * rng.randrange(3)
+        for _ in range(6):
+            copy = list(parent)
+            for _ in range(rng.randrange(4)):
+                place = rng.randrange(len(copy))
+                copy[place:place + rng.randrange(3)] = [f"own{len(rows)}"] * rng.randrange(2)
+            rows.append((len(rows), " ".join(copy)))
+    expected = brute(rows, width, percent)
+    assert len({component for _, _, component in expected}) > 3
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, link_documents(df, width, percent).collect())) == expected
+
+
 def test_no_documents(spark):
     df = spark.createDataFrame([(1, None)], "doc_id long, text string")
     assert [tuple(r) for r in link_documents(df).collect()] == [(1, 0, 1)]
