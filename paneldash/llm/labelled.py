@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,8 +18,8 @@ def fold_of(doc_id: str, folds: int) -> Column:
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, label: str, held_out: Column,
-                    per_class: dict[int, int]) -> tuple[pa.Array, np.ndarray]:
-    """Texts and labels of up to ``per_class[label]`` documents of each class.
+                    per_class: dict[int, int]) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of up to ``per_class[label]`` documents of each class.
 
     Documents are taken in the order of their ids' hashes, so the sample is
     random but the same in every run. Rows that ``held_out`` marks, null labels
@@ -28,7 +32,22 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, held_out: Co
                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
         chosen = part if chosen is None else chosen.unionAll(part)
     # As many ids as the limits add up to, at most.
-    table = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toArrow()
-    order = np.argsort(table["doc_id"].to_numpy(), kind="stable")
-    table = table.take(pa.array(order))
-    return table["text"].combine_chunks(), table["label"].to_numpy().astype(np.int64)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def fit(sample: DataFrame, train: Callable[[pa.Array, np.ndarray], Any]) -> Any:
+    """The model that ``train`` makes of a sample's texts and labels.
+
+    It is trained in a task, so the texts never reach Spark's driver and a lost
+    executor has the training repeated. An empty sample is allowed.
+    """
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if batches:
+            table = pa.Table.from_batches(batches)
+            table = table.take(pa.array(np.argsort(table["doc_id"].to_numpy(), kind="stable")))
+            model = train(table["text"].combine_chunks(), table["label"].to_numpy().astype(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
+    fitted = sample.repartition(1).mapInArrow(fit_all, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else train(pa.array([], pa.string()), np.empty(0, np.int64))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paneldash.llm import (context_mixing, hilbert_shards, packing, phrase_index, phrases, quality,
                            shingle_join, toxicity, url_rules, vector_links, warc)
-from paneldash.llm.labelled import fold_of, training_sample
+from paneldash.llm.labelled import fit, fold_of, training_sample
 from paneldash.session import storage_root
 
 SHARDS = 40
@@ -102,19 +102,19 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """The quality classifier, trained on labelled documents outside the test fold."""
-    return quality.train(*training_sample(docs, labels, "quality",
-                                          fold_of("doc_id", FOLDS) == TEST_FOLD, QUALITY_SAMPLE))
+    return fit(training_sample(docs, labels, "quality", fold_of("doc_id", FOLDS) == TEST_FOLD,
+                               QUALITY_SAMPLE), quality.train)
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """The toxicity classifier, trained on labelled documents outside the test fold."""
-    return toxicity.train(*training_sample(docs, labels, "toxic",
-                                           fold_of("doc_id", FOLDS) == TEST_FOLD, TOXICITY_SAMPLE))
+    return fit(training_sample(docs, labels, "toxic", fold_of("doc_id", FOLDS) == TEST_FOLD,
+                               TOXICITY_SAMPLE), toxicity.train)
 
 
-def _scored(spark: SparkSession, tables_dir: str, fit, least: float) -> DataFrame:
+def _scored(spark: SparkSession, tables_dir: str, fit_model, least: float) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    model = fit(docs, _table(spark, tables_dir, "labels"))
+    model = fit_model(docs, _table(spark, tables_dir, "labels"))
     return quality.add_scores(docs, model).select(
         "doc_id", (fold_of("doc_id", FOLDS) == TEST_FOLD).alias("held_out"), "score",
         (F.col("score") >= least).cast("int").alias("predicted"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paneldash.llm import quality, toxicity
-from paneldash.llm.labelled import fold_of, training_sample
+from paneldash.llm.labelled import fit, fold_of, training_sample
 from paneldash.llm.queries import quality_scores, toxicity_scores
 
 ODD = [None, "", "  ", "x" * 200_000, "one", "\0", "word " * 60_000]
@@ -41,7 +41,10 @@ def test_sample_leaves_out_the_test_fold(spark):
     docs = spark.createDataFrame([(i, str(i)) for i in range(200)], "doc_id long, text string")
     labels = docs.select("doc_id", F.when(F.col("doc_id") % 9 > 0, F.col("doc_id") % 2).alias("good"))
     held_out = fold_of("doc_id", 4) == 2
-    texts, found = training_sample(docs, labels, "good", held_out, {0: 10, 1: 500})
+    sample = training_sample(docs, labels, "good", held_out, {0: 10, 1: 500})
+    texts, found = fit(sample, lambda texts, labels: (texts, labels))
     tested = {str(r.doc_id) for r in docs.where(held_out).collect()}
     assert tested and not tested & set(texts.to_pylist())
     assert (found == 0).sum() == 10 and all(int(t) % 2 == y for t, y in zip(texts.to_pylist(), found))
+    texts, found = fit(sample.limit(0), lambda texts, labels: (texts, labels))
+    assert len(texts) == len(found) == 0
