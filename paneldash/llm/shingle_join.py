@@ -186,10 +186,9 @@ def _pairs_by_difference(members: DataFrame, fragments: DataFrame, percent: int)
     total = 100 + percent
     base = fragments.select(F.col("id").alias("hub"), "fragment", F.col("part").alias("base"))
     differing = (members.join(fragments, "id").join(base, ["hub", "fragment"])
-                 .select("hub", "hub_size", "id", "size", "component",
-                         F.array_except("part", "base").alias("added"),
+                 .select("hub", "id", F.array_except("part", "base").alias("added"),
                          F.array_except("base", "part").alias("removed"))
-                 .select("hub", "hub_size", "id", "size", "component", F.size("added").alias("n_added"),
+                 .select("hub", "id", F.size("added").alias("n_added"),
                          F.posexplode(F.concat("added", "removed")).alias("place", "shingle"))
                  .withColumn("is_added", (F.col("place") < F.col("n_added")).cast("long"))
                  .drop("place", "n_added"))
@@ -202,7 +201,7 @@ def _pairs_by_difference(members: DataFrame, fragments: DataFrame, percent: int)
               .withColumn("removed", F.sum(1 - F.col("is_added")).over(of_class))
               .withColumn("shared", F.sum(F.when(F.col("holders") > 1, F.col("is_added"))
                                           .otherwise(0)).over(of_class))
-              .where(F.col("holders") > 1)
+              .where(F.col("holders") > 1).join(members, ["hub", "id"])
               .withColumn("rare", F.col("rank") <= added + removed
                           - F.floor((percent * added + 100 * removed) / total))
               .withColumn("linked", total * (F.col("hub_size") - removed)
