@@ -12,14 +12,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """One row per key: the row with the greatest ``order`` tuple.
 
     A single aggregate of ``max(struct(order..., payload...))``. Keys
-    compare null-safely (NULLs form one group), and the aggregate combines on
-    the map side, so a key repeated in every file costs one row per task
-    before the shuffle. Because max is idempotent, commutative and
-    associative, merging the same rows twice or in any batching gives the same
-    result.
+    compare null-safely (NULLs form one group). Spark sorts the rows of a task
+    for a maximum that holds text, so rows are dealt by key first: sorted are then
+    parts that fit in memory, not whole input files. Because max is idempotent,
+    commutative and associative, merging the same rows twice or in any batching
+    gives the same result.
     """
     winner = F.max(F.struct(*[F.col(c) for c in (*order, *payload)])).alias("_w")
-    return (df.groupBy(*keys).agg(winner)
+    return (df.repartition(*keys).groupBy(*keys).agg(winner)
             .select(*[F.col(k) for k in keys],
                     *[F.col(f"_w.{c}").alias(c) for c in (*order, *payload)]))
 

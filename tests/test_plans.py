@@ -35,3 +35,12 @@ def test_period_filter_prunes_written_panel(spark, tables_root):
         .executedPlan().toString()
     assert "PartitionFilters: [isnotnull(period" in plan
     assert "ReadSchema: struct<entity_name:string,value:double>" in plan
+
+
+def test_latest_rows_are_dealt_by_key_before_they_are_sorted(spark):
+    """Whole input files must not be sorted in one task each."""
+    from paneldash.operators.aggregates import latest_per_key
+    rows = spark.range(10).selectExpr("id AS key", "id AS place", "string(id) AS text")
+    plan = latest_per_key(rows, ["key"], ["place"], ["text"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Sort" not in plan[plan.index("Exchange"):]
