@@ -44,7 +44,17 @@ def feed_text(gdp_feed: DataFrame, distinct: bool = True) -> DataFrame:
     cols = [F.col("file_name"), F.col("line_no").cast("int").alias("line_no")]
     cols += [missing_to_null(F.col(src).cast("string")).alias(dst) for src, dst in FEED_FIELDS]
     out = gdp_feed.select(*cols)
-    return out.dropDuplicates(["file_name", "line_no"]) if distinct else out
+    return once_per_line(out) if distinct else out
+
+
+def once_per_line(lines: DataFrame) -> DataFrame:
+    """Delivered lines without copies, which are equal by file and line number.
+
+    Spark sorts the rows of a task to drop copies that hold text. Lines are dealt
+    out first, as one part of a compact file can hold millions of them.
+    """
+    key = ["file_name", "line_no"]
+    return lines.repartition(*key).dropDuplicates(key)
 
 
 def read_landed_files(spark: SparkSession, path: str, sep: str = ";",
