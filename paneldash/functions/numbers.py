@@ -6,8 +6,6 @@ decimal pattern, so ANSI mode never raises on a malformed line.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,28 +18,18 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once and pass it to ``body``.
-
-    Filters on parsed columns are pushed below the projection that parses
-    them, which would copy a regex-based parse into every reference; binding
-    the parsed value keeps it to one evaluation per row.
-    """
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def parse_decimal(c: Column) -> Column:
     """Finite double from decimal text, else NULL."""
-    text = F.regexp_extract(c, DECIMAL_PATTERN, 0)
-    return bind(F.when(text != "", text.try_cast("double")),
-                lambda d: F.when(F.abs(d) < F.lit(float("inf")), d))
+    number = F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
+    # The remainder by infinity is the number itself, or NaN when that is infinite.
+    return F.nanvl(number % F.lit(float("inf")), F.lit(None).cast("double"))
 
 
 def parse_period(text: Column) -> Column:
     """Year as int: trimmed decimal text that is a whole number, else NULL."""
-    return bind(parse_decimal(unicode_trim(text)),
-                lambda d: F.when((d == F.floor(d)) & d.between(_INT_MIN, _INT_MAX),
-                                 d.cast("int")))
+    number = parse_decimal(unicode_trim(text))
+    return F.when((number == F.floor(number)) & number.between(_INT_MIN, _INT_MAX),
+                  number.cast("int"))
 
 
 def parse_measure(text: Column, thousands: str = ",") -> Column:

@@ -20,7 +20,7 @@ from paneldash.functions.growth import growth_pct
 from paneldash.operators.aggregates import latest_per_key
 from paneldash.operators.filters import matching_keys
 from paneldash.operators.ranking import number_within
-from paneldash.sources.tables import feed_text
+from paneldash.sources.tables import feed_text, once_per_line
 
 TEXT_COLS = ("entity_name", "entity_code", "region", "segment")
 ENTITY_KEY = ("entity_code", "entity_name", "period")
@@ -37,13 +37,14 @@ def parse_lines(text: DataFrame, start: int = presets.START_PERIOD,
                 end: int = presets.END_PERIOD) -> DataFrame:
     """Add ``period``, ``value`` and the first rejection ``reason`` (NULL when kept).
 
-    The two parsed columns come out of a one-row generator, so filters on
+    The two parsed columns pass through a one-row generator, so filters on
     them stay above it and each line's text is parsed exactly once, however
     many predicates use the result.
     """
-    parsed_pair = F.struct(parse_period(F.col("year_text")).alias("period"),
-                           parse_measure(F.col("value_text")).alias("value"))
-    parsed = text.select("*", F.inline(F.array(parsed_pair)))
+    numbers = text.select("*", parse_period(F.col("year_text")).alias("_period"),
+                          parse_measure(F.col("value_text")).alias("_value"))
+    pair = F.struct(F.col("_period").alias("period"), F.col("_value").alias("value"))
+    parsed = numbers.select(*text.columns, F.inline(F.array(pair)))
     reason = (F.when(F.col("period").isNull(), F.lit("bad_year"))
               .when(F.col("value").isNull(), F.lit("bad_value"))
               .when(F.col("value") <= 0, F.lit("not_positive"))
@@ -62,9 +63,10 @@ def clean_rows(gdp_feed: DataFrame, distinct: bool = True, start: int = presets.
 def rejected_rows(gdp_feed: DataFrame, distinct: bool = True, start: int = presets.START_PERIOD,
                   end: int = presets.END_PERIOD) -> DataFrame:
     """Every delivered line the clean load rejects, with its first reason."""
-    parsed = parse_lines(feed_text(gdp_feed, distinct), start, end)
-    return parsed.where(F.col("reason").isNotNull()).select(
+    parsed = parse_lines(feed_text(gdp_feed, distinct=False), start, end)
+    rejected = parsed.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "year_text", "value_text", "reason")
+    return once_per_line(rejected) if distinct else rejected
 
 
 def manifest(feed_files: DataFrame) -> DataFrame:
@@ -141,7 +143,8 @@ def reconcile_manifest(gdp_feed: DataFrame, feed_files: DataFrame) -> DataFrame:
 
 def feed_quality_report(gdp_feed: DataFrame) -> DataFrame:
     """Per delivered file: distinct lines, lines kept and lines rejected per reason."""
-    parsed = parse_lines(feed_text(gdp_feed))
+    parsed = once_per_line(parse_lines(feed_text(gdp_feed, distinct=False))
+                           .select("file_name", "line_no", "reason"))
     counts = [F.count_if(F.col("reason").isNull()).alias("kept")]
     counts += [F.count_if(F.col("reason") == r).alias(r) for r in REASONS]
     return parsed.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"), *counts)

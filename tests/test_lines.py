@@ -1,9 +1,10 @@
-"""Delivered lines: dropping copies."""
+"""Delivered lines: dropping copies and parsing."""
 
 from __future__ import annotations
 
 import pytest
 
+from paneldash.plans import ingest
 from paneldash.sources.tables import FEED_TABLE_SCHEMA, feed_text
 
 
@@ -27,3 +28,18 @@ def test_copies_are_dropped_after_lines_are_dealt_out(lines):
     assert text.count() == 4
     plan = _plan(text)
     assert plan.rindex("Aggregate") < plan.index("Exchange"), "an input part is sorted whole"
+
+
+def test_kept_and_rejected_lines_are_told_apart_before_they_are_dealt_out(lines):
+    clean, rejected = ingest.clean_rows(lines), ingest.rejected_rows(lines)
+    assert sorted((r.file_name, r.line_no, r.period, r.value) for r in clean.collect()) == [
+        ("a", 2, 1990, 1000.0), ("b", 3, 1992, 8.0)]
+    assert sorted((r.file_name, r.line_no, r.reason) for r in rejected.collect()) == [
+        ("a", 3, "bad_value"), ("b", 2, "bad_year")]
+    for df in (rejected,):
+        plan = _plan(df)
+        assert plan.rindex("Filter") > plan.index("Exchange")
+
+
+def test_lines_are_parsed_by_compiled_expressions(lines):
+    assert "lambda" not in _plan(ingest.parse_lines(feed_text(lines)))
