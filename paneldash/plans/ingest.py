@@ -56,8 +56,9 @@ def clean_rows(gdp_feed: DataFrame, distinct: bool = True, start: int = presets.
                end: int = presets.END_PERIOD) -> DataFrame:
     """Panel-ready rows of the delivered lines: whole-number years in range and
     comma-free positive values. One row per kept line when ``distinct``."""
-    parsed = parse_lines(feed_text(gdp_feed, distinct), start, end)
-    return parsed.where(F.col("reason").isNull()).select(*CLEAN_COLS)
+    parsed = parse_lines(feed_text(gdp_feed, distinct=False), start, end)
+    kept = parsed.where(F.col("reason").isNull()).select(*CLEAN_COLS)
+    return once_per_line(kept) if distinct else kept
 
 
 def rejected_rows(gdp_feed: DataFrame, distinct: bool = True, start: int = presets.START_PERIOD,

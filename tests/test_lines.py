@@ -36,7 +36,7 @@ def test_kept_and_rejected_lines_are_told_apart_before_they_are_dealt_out(lines)
         ("a", 2, 1990, 1000.0), ("b", 3, 1992, 8.0)]
     assert sorted((r.file_name, r.line_no, r.reason) for r in rejected.collect()) == [
         ("a", 3, "bad_value"), ("b", 2, "bad_year")]
-    for df in (rejected,):
+    for df in (clean, rejected):
         plan = _plan(df)
         assert plan.rindex("Filter") > plan.index("Exchange")
 
