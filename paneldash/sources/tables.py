@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,7 +74,22 @@ def read_landed_files(spark: SparkSession, path: str, sep: str = ";",
     records = (spark.read.schema(LANDED_SCHEMA).option("sep", sep).option("header", header)
                .option("multiLine", True).option("escape", '"').option("encoding", "UTF-8")
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-               .csv(path).select("*", F.col("_metadata.file_path").alias("file_name"))
-               .withColumn("_order", F.monotonically_increasing_id()))
-    number = F.row_number().over(Window.partitionBy("file_name").orderBy("_order")) + int(header)
-    return records.withColumn("line_no", number).select(*FEED_TABLE_SCHEMA.names)
+               .csv(path).select(F.col("_metadata.file_path").alias("file_name"), "*"))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task reads its files whole, one after the other.
+        current, last = None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            names = batch["file_name"]
+            code = names.dictionary_encode().indices.to_numpy()
+            at = np.arange(len(code))
+            begin = np.maximum.accumulate(np.where(np.diff(code, prepend=-1) != 0, at, 0))
+            numbers = at - begin + 1 + int(header)
+            numbers[begin == 0] += last if names[0].as_py() == current else 0
+            current, last = names[-1].as_py(), int(numbers[-1]) - int(header)
+            yield pa.RecordBatch.from_arrays(
+                [names, pa.array(numbers, pa.int32()), *batch.columns[1:]], names=FEED_TABLE_SCHEMA.names)
+
+    return records.mapInArrow(number, FEED_TABLE_SCHEMA)

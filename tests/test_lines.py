@@ -1,11 +1,11 @@
-"""Delivered lines: dropping copies and parsing."""
+"""Delivered lines: numbering in landed files, dropping copies, and parsing."""
 
 from __future__ import annotations
 
 import pytest
 
 from paneldash.plans import ingest
-from paneldash.sources.tables import FEED_TABLE_SCHEMA, feed_text
+from paneldash.sources.tables import FEED_TABLE_SCHEMA, feed_text, read_landed_files
 
 
 def _plan(df) -> str:
@@ -43,3 +43,19 @@ def test_kept_and_rejected_lines_are_told_apart_before_they_are_dealt_out(lines)
 
 def test_lines_are_parsed_by_compiled_expressions(lines):
     assert "lambda" not in _plan(ingest.parse_lines(feed_text(lines)))
+
+
+def test_landed_records_are_numbered_where_they_are_read(spark, tmp_path):
+    header = "Country Name;Country Code;Region;IncomeGroup;Year;Value\n"
+    for name, count in (("a", 5), ("b", 1), ("c", 4)):
+        rows = "".join(f'"{name}\n{i}";ADR;;;1990;{i}\n' for i in range(count))
+        (tmp_path / f"{name}.csv").write_text(header + rows)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        records = read_landed_files(spark, str(tmp_path)).coalesce(1)
+        found = sorted((r.country_name, r.line_no, r.file_name[-5:]) for r in records.collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found == [(f"{name}\n{i}", i + 2, f"{name}.csv")
+                     for name, count in (("a", 5), ("b", 1), ("c", 4)) for i in range(count)]
+    assert "Exchange" not in _plan(records)
