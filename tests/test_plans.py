@@ -44,3 +44,21 @@ def test_latest_rows_are_dealt_by_key_before_they_are_sorted(spark):
     plan = latest_per_key(rows, ["key"], ["place"], ["text"])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "Sort" not in plan[plan.index("Exchange"):]
+
+
+def test_world_totals_go_to_the_requests(spark):
+    """However large the tables are, the bars of all requests must not be shuffled."""
+    from paneldash.plans import requests
+    asked = spark.createDataFrame([(1, 1995), (2, None)], "request_id long, selected_year int")
+    kpi = spark.createDataFrame([(1990, 2.0, "two"), (1995, 3.0, "three")],
+                                "period int, value double, label string")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        bars = requests.request_milestones(asked, kpi)
+        assert "Exchange hashpartitioning" not in _plan(bars)
+        assert {tuple(r) for r in bars.collect()} == {
+            (1, 1990, 2.0, False, "two"), (1, 1995, 3.0, True, "three"), (2, 1990, 2.0, False, "two")}
+    finally:
+        spark.conf.set(setting, before)
