@@ -8,10 +8,18 @@ and shifted by the row counts of the earlier partitions of the same group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import and_
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+
+from paneldash.sources.storage import kept
 
 
 def detail_order() -> list[Column]:
@@ -50,20 +58,15 @@ def number_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Colu
 
     Plan: range-partition on (group, order) so one group spreads over many
     partitions, sort each partition, tag rows with their partition and a
-    monotonically increasing id, and checkpoint that so later passes see the
+    monotonically increasing id, and store that so later passes see the
     same tags. Per (group, partition) counts, summed over the earlier
     partitions of the group, give each partition's offset.
     """
-    spark = df.sparkSession
-    from paneldash.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
     groups = [F.col(g) for g in group_cols]
-    tagged = (df.repartitionByRange(*groups, *order)
-              .sortWithinPartitions(*groups, *order)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_rowid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = kept(df.repartitionByRange(*groups, *order)
+                  .sortWithinPartitions(*groups, *order)
+                  .withColumn("_part", F.spark_partition_id())
+                  .withColumn("_rowid", F.monotonically_increasing_id()))
     counts = tagged.groupBy(*group_cols, "_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_rowid").alias("_first"))
     earlier = (Window.partitionBy(*group_cols).orderBy("_part")
@@ -78,3 +81,68 @@ def number_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Colu
         name, F.col("_offset") + F.col("_rowid") - F.col("_first") + 1)
     return numbered.drop("_part", "_rowid", "_g_part", "_offset", "_first",
                          *[f"_g_{g}" for g in group_cols])
+
+
+def with_predecessor(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+                     cols: Sequence[str], how: str = "left") -> DataFrame:
+    """Each row with ``cols`` of the row before it in its group, as ``old_<name>``.
+
+    ``had_old`` tells whether there is one; with ``how="inner"`` only such rows stay.
+    Rows that are equal in group and order are copies, of which one is kept.
+
+    A group may be of any size: rows are range-partitioned on (group, order), and each
+    looks at the row before it in its task. Only the first row of a task needs the
+    last one of an earlier task.
+    """
+    keys = [*group_cols, *order_cols]
+    old = [StructField(f"old_{c}", df.schema[c].dataType) for c in cols]
+    schema = StructType([*df.schema.fields, *old, StructField("had_old", BooleanType()),
+                         StructField("_part", IntegerType()), StructField("_edge", IntegerType())])
+
+    def as_before(rows: pa.Table, cols: Sequence[str]) -> pa.ChunkedArray:
+        """Whether each row but the first equals the one before it in ``cols``; nulls are equal."""
+        same = pa.chunked_array([pa.repeat(True, rows.num_rows - 1)])
+        for c in cols:
+            now, before = rows[c].slice(1), rows[c].slice(0, rows.num_rows - 1)
+            equal = pc.or_(pc.fill_null(pc.equal(now, before), False), pc.and_(pc.is_null(now), pc.is_null(before)))
+            same = pc.and_(same, equal)
+        return same
+
+    def look_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, last = TaskContext.get().partitionId(), None
+
+        def rows(now: pa.Table, before: pa.Table | None, had_old: pa.Array | None,
+                 edge: int | None) -> list[pa.RecordBatch]:
+            n = now.num_rows
+            olds = [before[c] if before else pa.nulls(n, now.schema.field(c).type) for c in cols]
+            columns = [*now.columns, *olds, had_old if before else pa.nulls(n, pa.bool_()),
+                       pa.repeat(pa.scalar(part, pa.int32()), n), pa.repeat(pa.scalar(edge, pa.int32()), n)]
+            return pa.table(columns, names=schema.names).combine_chunks().to_batches()
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            now = pa.Table.from_batches([batch])
+            if last is None:
+                last = now.slice(0, 1)
+                yield from rows(last, None, None, 0)
+            now = pa.concat_tables([last, now]).combine_chunks()
+            now = now.filter(pa.chunked_array([pa.array([True]), *pc.invert(as_before(now, keys)).chunks]))
+            last = now.slice(now.num_rows - 1)
+            if now.num_rows > 1:
+                yield from rows(now.slice(1), now.slice(0, now.num_rows - 1), as_before(now, group_cols), None)
+        if last is not None:
+            yield from rows(last, None, None, 1)
+
+    looked = df.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(look_back, schema)
+    looked = kept(looked.where("had_old OR _edge IS NOT NULL") if how == "inner" else looked)
+    # Two rows a task.
+    tasks = Window.orderBy("_part", "_edge")
+    same = reduce(and_, [F.col(g).eqNullSafe(F.lag(g).over(tasks)) for g in group_cols])
+    had_old = F.lag("_part").over(tasks).isNotNull() & same
+    firsts = looked.where("_edge IS NOT NULL").withColumns(
+        {"had_old": had_old} | {f"old_{c}": F.when(had_old, F.lag(c).over(tasks)) for c in cols}).where("_edge = 0")
+    others = looked.where("_edge IS NULL").withColumns(
+        {f"old_{c}": F.when(F.col("had_old"), F.col(f"old_{c}")) for c in cols})
+    found = others.unionByName(firsts).drop("_part", "_edge")
+    return found.where("had_old") if how == "inner" else found

@@ -19,7 +19,7 @@ from paneldash.functions.numbers import parse_measure, parse_period
 from paneldash.functions.growth import growth_pct
 from paneldash.operators.aggregates import latest_per_key
 from paneldash.operators.filters import matching_keys
-from paneldash.operators.ranking import number_within
+from paneldash.operators.ranking import number_within, with_predecessor
 from paneldash.sources.tables import feed_text, once_per_line
 
 TEXT_COLS = ("entity_name", "entity_code", "region", "segment")
@@ -170,21 +170,12 @@ def revision_report(clean: DataFrame, feed_files: DataFrame) -> DataFrame:
     """Each registered clean row that replaced an earlier row of its entity key,
     with the old and new value and the change in percent.
 
-    A key such as the world total of one year recurs in every file, so rows are
-    numbered within their key across tasks, and each row meets its predecessor
-    through an equi-join on key and number.
+    A key such as the world total of one year recurs in every file, so a key is
+    spread over tasks. Copies of a line count once.
     """
     rows = registered_rows(clean, feed_files).select(
         *ENTITY_KEY, "file_name", "line_no", "received_at", "value")
-    numbered = number_within(rows, ENTITY_KEY, [F.col(c).asc() for c in WIN_ORDER], "_seq")
-    old = numbered.select(*[F.col(k).alias(f"_o_{k}") for k in ENTITY_KEY],
-                          (F.col("_seq") + 1).alias("_o_seq"),
-                          F.col("file_name").alias("old_file_name"),
-                          F.col("value").alias("old_value"))
-    cond = F.col("_seq") == F.col("_o_seq")
-    for k in ENTITY_KEY:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_o_{k}"))
-    paired = numbered.join(old, cond)
+    paired = with_predecessor(rows, ENTITY_KEY, WIN_ORDER, ["file_name", "value"], "inner")
     return paired.select(
         "entity_code", "entity_name", "period",
         F.col("file_name").alias("new_file_name"), F.col("line_no").alias("new_line_no"),

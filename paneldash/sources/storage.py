@@ -57,6 +57,17 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
     writer.parquet(path)
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` stored once in a folder of its own under the shared root, and read back.
+
+    Unlike a checkpoint, this does not compute the rows a second time, and they
+    take less space.
+    """
+    folder = f"{storage_root(df.sparkSession)}/paneldash-rows/{uuid.uuid4().hex}"
+    write_table(df, folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _file_system(spark: SparkSession, path: str):
     """A path and its file system, as the cluster's own file layer sees them."""
     jvm = spark.sparkContext._jvm

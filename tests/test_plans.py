@@ -46,6 +46,13 @@ def test_latest_rows_are_dealt_by_key_before_they_are_sorted(spark):
     assert "Sort" not in plan[plan.index("Exchange"):]
 
 
+def test_revisions_are_not_shuffled_to_meet_what_they_replaced(spark, tables_root):
+    """Rows are sorted once; after that only the outermost rows of each task move."""
+    d = os.path.join(tables_root, "sf0.001")
+    plan = _plan(jobs.revision_report(spark, d))
+    assert "Join" not in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_world_totals_go_to_the_requests(spark):
     """However large the tables are, the bars of all requests must not be shuffled."""
     from paneldash.plans import requests

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from paneldash.operators.ranking import number_within
+from paneldash.operators.ranking import number_within, with_predecessor
 from paneldash.operators.sketches import approx_quantiles
 from paneldash.plans import analytics, dashboard, ingest
 from paneldash.sources.export import export_csv, read_exported
@@ -34,6 +34,30 @@ def test_number_within_equals_row_number(spark):
     assert got.count() == 3000
 
 
+@pytest.mark.parametrize("parts", [1, 7, 64])
+def test_predecessors_equal_a_window_over_whole_groups(spark, parts):
+    rnd = random.Random(3)
+    rows = {(rnd.choice(["a", "a", "a", "b", None]), rnd.choice([None, *range(400)]), i % 3)
+            for i in range(900)}
+    rows = [(*row, rnd.choice([None, "x", "y"])) for row in rows]
+    df = spark.createDataFrame(rows, "g string, v int, id int, text string")
+    before = Window.partitionBy("g").orderBy("v", "id")
+    want = df.select("g", "v", "id", F.lag("text").over(before).alias("old_text"),
+                     F.lag("id").over(before).isNotNull().alias("had_old"))
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, parts)
+    try:
+        got = with_predecessor(df.unionByName(df.where("id = 1")), ["g"], ["v", "id"], ["text"])
+        paired = with_predecessor(df, ["g"], ["v", "id"], ["text"], "inner")
+    finally:
+        spark.conf.set(setting, usual)
+    want = sorted(map(tuple, want.collect()), key=str)
+    assert sorted(map(tuple, got.select("g", "v", "id", "old_text", "had_old").collect()), key=str) == want
+    paired = paired.select("g", "v", "id", "old_text", "had_old").collect()
+    assert sorted(map(tuple, paired), key=str) == [row for row in want if row[-1]]
+
+
 def test_panel_independent_of_partitioning_and_batching(spark, tables_root):
     d = _folder(tables_root)
     feed = load_table(spark, d, "gdp_feed")
