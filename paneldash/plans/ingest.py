@@ -19,7 +19,7 @@ from paneldash.functions.numbers import parse_measure, parse_period
 from paneldash.functions.growth import growth_pct
 from paneldash.operators.aggregates import latest_per_key
 from paneldash.operators.filters import matching_keys
-from paneldash.operators.ranking import number_within, with_predecessor
+from paneldash.operators.ranking import with_predecessor
 from paneldash.sources.tables import feed_text, once_per_line
 
 TEXT_COLS = ("entity_name", "entity_code", "region", "segment")
@@ -187,21 +187,14 @@ def panel_changes_by_file(clean: DataFrame, feed_files: DataFrame) -> DataFrame:
     """Per registered file, how many panel rows it added, replaced or left as they were.
 
     Files take effect in order of receipt, so a file's row of a key meets the row
-    of the file before it. They are numbered within their key across tasks, as
-    in ``revision_report``.
+    of the file before it. Keys are spread over tasks, as in ``revision_report``.
     """
     order = ["received_at", "file_name"]
     rows = latest_per_key(registered_rows(clean, feed_files), (*ENTITY_KEY, *order), ("line_no",),
-                          PANEL_PAYLOAD)
-    state = F.struct(*PANEL_PAYLOAD)
-    numbered = number_within(rows, ENTITY_KEY, [F.col(c).asc() for c in order], "_seq").select(
-        *ENTITY_KEY, "file_name", "_seq", state.alias("_state"))
-    before = numbered.select(*ENTITY_KEY, (F.col("_seq") + 1).alias("_seq"),
-                             F.col("_state").alias("_before"), F.lit(True).alias("_known"))
-    matched = {k: f"_o_{k}" for k in (*ENTITY_KEY, "_seq")}
-    same = reduce(and_, [F.col(k).eqNullSafe(F.col(o)) for k, o in matched.items()])
-    paired = numbered.join(before.withColumnsRenamed(matched), same, "left")
-    known, equal = F.col("_known").isNotNull(), F.col("_state").eqNullSafe(F.col("_before"))
+                          PANEL_PAYLOAD).drop("line_no")
+    paired = with_predecessor(rows, ENTITY_KEY, order, PANEL_PAYLOAD)
+    known = F.col("had_old")
+    equal = reduce(and_, [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in PANEL_PAYLOAD])
     counts = paired.groupBy("file_name").agg(F.count_if(~known).alias("added"),
                                              F.count_if(known & ~equal).alias("replaced"),
                                              F.count_if(known & equal).alias("unchanged"))

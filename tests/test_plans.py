@@ -53,6 +53,13 @@ def test_revisions_are_not_shuffled_to_meet_what_they_replaced(spark, tables_roo
     assert "Join" not in plan and "Exchange hashpartitioning" not in plan
 
 
+def test_files_do_not_shuffle_rows_to_meet_those_of_earlier_files(spark, tables_root):
+    d = os.path.join(tables_root, "sf0.001")
+    changes = jobs.panel_changes_by_file(spark, d)
+    plan = _plan(changes)
+    assert "_seq" not in plan and plan.count("Join") == 1  # with the list of files
+
+
 def test_world_totals_go_to_the_requests(spark):
     """However large the tables are, the bars of all requests must not be shuffled."""
     from paneldash.plans import requests
