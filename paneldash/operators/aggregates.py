@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                   payload: Sequence[str]) -> DataFrame:
+                   payload: Sequence[str], in_ranges: bool = False) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
 
     A single aggregate of ``max(struct(order..., payload...))``. Keys
@@ -16,10 +16,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     for a maximum that holds text, so rows are dealt by key first: sorted are then
     parts that fit in memory, not whole input files. Because max is idempotent,
     commutative and associative, merging the same rows twice or in any batching
-    gives the same result.
+    gives the same result. ``in_ranges`` deals them by ranges of the keys, which reads
+    the input twice, but moves less data (like rows travel together) and leaves the
+    result in the order of its keys.
     """
+    dealt = df.repartitionByRange(*keys) if in_ranges else df.repartition(*keys)
     winner = F.max(F.struct(*[F.col(c) for c in (*order, *payload)])).alias("_w")
-    return (df.repartition(*keys).groupBy(*keys).agg(winner)
+    return (dealt.groupBy(*keys).agg(winner)
             .select(*[F.col(k) for k in keys],
                     *[F.col(f"_w.{c}").alias(c) for c in (*order, *payload)]))
 

@@ -112,7 +112,7 @@ class Store:
         if before is None:
             made_from |= {"landed": [self.table.keep(lines.select("file_name").distinct(), "landed")],
                           "register": self.table.keep(register, "registers")}
-            return self.table.rebuilt(ingest.build_panel(lines, register), made_from=made_from)
+            return self.table.rebuilt(ingest.build_panel(lines, register), made_from=made_from, in_order=True)
 
         old, panel = before.made_from, self.table.rows(before)
         new_lines = self._lines(path for path in feed if path not in old["feed"])

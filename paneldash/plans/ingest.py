@@ -110,13 +110,16 @@ def changed_rows(current: DataFrame, rows: DataFrame) -> DataFrame:
 
 def build_panel(gdp_feed: DataFrame, feed_files: DataFrame,
                 cutoff: str | None = None) -> DataFrame:
-    """The panel from raw lines and the manifest, in one aggregation shuffle.
+    """The panel from raw lines and the manifest, in one aggregation shuffle
+    that leaves it in order of year, code and name.
 
     Copies of a line need no separate de-duplication: the latest-wins
     aggregate keeps one of identical rows anyway.
     """
     clean = clean_rows(gdp_feed, distinct=False)
-    return merge_panel(registered_rows(clean, feed_files, cutoff))
+    rows = registered_rows(clean, feed_files, cutoff)
+    by_year = ("period", "entity_code", "entity_name")
+    return latest_per_key(rows, by_year, WIN_ORDER, PANEL_PAYLOAD, in_ranges=True).select(*PANEL_COLS)
 
 
 def reconcile_manifest(gdp_feed: DataFrame, feed_files: DataFrame) -> DataFrame:

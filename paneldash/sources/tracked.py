@@ -76,16 +76,21 @@ class Table:
         storage.write_table(df, folder)
         return folder
 
-    def _write(self, df: DataFrame, kind: str) -> tuple[str, int]:
+    def _write(self, df: DataFrame, kind: str, in_order: bool = False) -> tuple[str, int]:
         folder = f"{self.root}/{kind}/{uuid.uuid4().hex}"
         # Rebalancing splits a large partition over several tasks and joins small ones.
-        spread = df.hint("rebalance", *map(F.col, self.partition_by)) if self.partition_by else df
+        spread = df.hint("rebalance", *map(F.col, self.partition_by)) if self.partition_by and not in_order else df
         storage.write_table(spread, folder, self.partition_by)
         return folder, self.spark.read.schema(df.schema).parquet(folder).count()
 
-    def rebuilt(self, rows: DataFrame, number: int = 0, made_from: dict | None = None) -> Version:
-        """Write all rows as a new base. The version still has to be published."""
-        return Version(number, *self._write(rows.select(*self.schema.names), "base"),
+    def rebuilt(self, rows: DataFrame, number: int = 0, made_from: dict | None = None,
+                in_order: bool = False) -> Version:
+        """Write all rows as a new base. The version still has to be published.
+
+        Rows that are ``in_order`` of the partition columns across tasks are written
+        as they are; others are first brought together by partition.
+        """
+        return Version(number, *self._write(rows.select(*self.schema.names), "base", in_order),
                        made_from=made_from or {})
 
     def changed(self, before: Version, rows: DataFrame, removed: DataFrame | None = None,

@@ -46,6 +46,24 @@ def test_latest_rows_are_dealt_by_key_before_they_are_sorted(spark):
     assert "Sort" not in plan[plan.index("Exchange"):]
 
 
+def test_a_new_panel_is_in_order_of_years(spark, tables_root):
+    """It is written by year, which must not take another shuffle."""
+    from pyspark.sql import functions as F
+    from paneldash.plans import ingest
+    from paneldash.sources.tables import load_table
+    d = os.path.join(tables_root, "sf0.001")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        panel = ingest.build_panel(load_table(spark, d, "gdp_feed"), load_table(spark, d, "feed_files"))
+        places = panel.select(F.spark_partition_id().alias("task"), "period").distinct().collect()
+    finally:
+        spark.conf.set(setting, before)
+    tasks, years = {r.task for r in places}, {r.period for r in places}
+    assert len(tasks) > 1 and len(places) < len(tasks) + len(years)
+
+
 def test_revisions_are_not_shuffled_to_meet_what_they_replaced(spark, tables_root):
     """Rows are sorted once; after that only the outermost rows of each task move."""
     d = os.path.join(tables_root, "sf0.001")
